@@ -176,3 +176,19 @@ __all__ = [
     "score_flow_table",
     "support_vs_f1",
 ]
+
+
+def evaluate_holdout_folder(
+    spark: SparkSession, holdout_root: str, model: CompiledModel, split: str = "holdout"
+) -> DataFrame:
+    """Re-read the current holdout, encode its labels (an unseen label fails the job), score it
+    and report per-class metrics marked with ``split``."""
+    from flowsift.plans.flows import encode_with_vocabulary
+    from flowsift.sources.flowfiles import read_holdout
+
+    holdout = read_holdout(spark, holdout_root)
+    vocab = spark.createDataFrame(list(zip(model.class_ids, model.labels)), "label_id int, label string")
+    encoded = encode_with_vocabulary(holdout, vocab)
+    scored = scoring.predict_labels(encoded, model, keys=[LABEL, "label_id"])
+    report = metrics.classification_report(scored, model.labels)
+    return report.select(F.lit(split).alias("split"), LABEL, "precision", "recall", "f1", "support")
