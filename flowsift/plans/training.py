@@ -1,4 +1,11 @@
-"""Training jobs: splits, bin cuts, the boosted-tree trainer and the full retraining pipeline."""
+"""Training jobs: splits, bin cuts, root-split check, the boosted-tree trainer and retraining.
+
+Retraining follows the reference pipeline: clean the exports, hold out 20% per label (written as
+CSV), purge rows equal to holdout rows from a copy of the exports, fit the scaler on all clean rows,
+split the rest 70/30, fit the model on the scaled training split, save a new bundle version and
+write the validation report, confusion matrix and feature importance. The running scorer's bundle
+and the inbox are not touched.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +14,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.operators import sampling
-from flowsift.plans.flows import clean_flows
+from flowsift.functions.trees import compile_bundle
+from flowsift.operators import aggregates, boosting, metrics, sampling, scoring
+from flowsift.operators.joins import exclude_by_value, value_key_columns
+from flowsift.plans.flows import clean_flows, encode_with_vocabulary
 from flowsift.schema import FEATURES, LABEL
-from flowsift.sources.flowfiles import write_holdout, write_table
+from flowsift.session import new_run_dir
+from flowsift.sources import bundle as bundles
+from flowsift.sources import tables
+from flowsift.sources.flowfiles import read_holdout, write_holdout, write_residual_corpus, write_table
 
 
 def split_clean_flows(spark: SparkSession, data_dir: str, run: str, seed: int = 42) -> DataFrame:
@@ -29,5 +41,105 @@ def split_clean_flows(spark: SparkSession, data_dir: str, run: str, seed: int =
     splits = holdout.withColumn("split", F.lit("holdout")).unionByName(split.select("record_id", LABEL, "split"))
     write_table(splits, f"{run}/splits")
     stored_splits = spark.read.parquet(f"{run}/splits")
-    write_holdout(stored.join(stored_splits.where(F.col("split") == "holdout").select("record_id"), "record_id"), f"{run}/holdout")
+    holdout_rows = stored.join(stored_splits.where(F.col("split") == "holdout").select("record_id"), "record_id")
+    write_holdout(holdout_rows, f"{run}/holdout")
     return stored.join(stored_splits.select("record_id", "split"), "record_id")
+
+
+def labelled_clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean rows with label ids in code-point order, and that vocabulary."""
+    cleaned = clean_flows(spark, data_dir).select("record_id", *FEATURES, LABEL)
+    vocab = aggregates.fit_label_vocabulary(cleaned)
+    return encode_with_vocabulary(cleaned, vocab), vocab
+
+
+def feature_bin_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 255 quantile cuts per feature over the clean rows."""
+    return boosting.feature_bin_cuts(clean_flows(spark, data_dir), FEATURES)
+
+
+def first_round_root_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best first-round root split per class from exact gradient sums over all clean rows."""
+    rows, vocab = labelled_clean(spark, data_dir)
+    k = vocab.count()
+    best = boosting.first_round_root_splits(rows, FEATURES, k)
+    return best.join(vocab.withColumnRenamed("label_id", "class_id"), "class_id").select(
+        LABEL, "feature_idx", "cut", "gain"
+    )
+
+
+def _vocab_table(vocab: DataFrame) -> list[tuple[int, str]]:
+    return sorted((int(r["label_id"]), r[LABEL]) for r in vocab.limit(100_001).collect())
+
+
+def fit_on_splits(
+    spark: SparkSession, data_dir: str, run: str, params: boosting.BoostParams = boosting.BoostParams()
+) -> tuple[bundles.Bundle, boosting.TrainedEnsemble, DataFrame]:
+    """Splits, scaler, vocabulary and a trained ensemble, packaged as a bundle.
+
+    Returns the bundle, the ensemble (with its loss curve) and the stored split table.
+    """
+    splits = split_clean_flows(spark, data_dir, run, seed=params.seed)
+    scaler = aggregates.fit_scaler(splits)
+    write_table(scaler, f"{run}/scaler")
+    scaler = spark.read.parquet(f"{run}/scaler")
+    vocab_rows = _vocab_table(aggregates.fit_label_vocabulary(splits))
+    vocab = spark.createDataFrame(vocab_rows, "label_id int, label string")
+    train_rows = aggregates.standardize(
+        encode_with_vocabulary(splits.where(F.col("split") == "train"), vocab),
+        scaler,
+        keep=["record_id", "label_id"],
+    )
+    ensemble = boosting.train(train_rows, FEATURES, len(vocab_rows), params, binned_path=f"{run}/binned")
+    trees = spark.createDataFrame(ensemble.trees, boosting.TREE_SCHEMA)
+    labels = spark.createDataFrame(vocab_rows, "class_id int, label string")
+    return bundles.Bundle(labels=labels, scaler=scaler, trees=trees), ensemble, splits
+
+
+def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained ensemble, one row per tree node (bundle_trees layout)."""
+    bundle, _, _ = fit_on_splits(spark, data_dir, new_run_dir(spark, "train"))
+    return bundle.trees
+
+
+def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training log loss after each boosting round."""
+    _, ensemble, _ = fit_on_splits(spark, data_dir, new_run_dir(spark, "train"))
+    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(ensemble.losses)], "round int, logloss double")
+
+
+def retrain(spark: SparkSession, data_dir: str, run: str, params: boosting.BoostParams = boosting.BoostParams()) -> dict:
+    """The full retraining pipeline; returns the paths it wrote and the saved bundle version."""
+    bundle, ensemble, splits = fit_on_splits(spark, data_dir, run, params)
+    raw = tables.flow_records(spark, data_dir)
+    holdout = read_holdout(spark, f"{run}/holdout")
+    write_residual_corpus(exclude_by_value(raw, holdout, value_key_columns()), f"{run}/residual_exports")
+    version = bundles.save_bundle(bundle, f"{run}/bundles", metadata={"rounds": params.rounds, "losses": ensemble.losses})
+    model = compile_bundle(bundles.load_bundle(spark, f"{run}/bundles", version))
+    validation = splits.where(F.col("split") == "validation")
+    scored = scoring.predict_labels(validation, model, keys=["record_id", LABEL])
+    write_table(scored, f"{run}/validation_predictions")
+    scored = spark.read.parquet(f"{run}/validation_predictions")
+    write_table(metrics.classification_report(scored, model.labels), f"{run}/validation_report")
+    write_table(metrics.confusion_matrix(scored, model.labels), f"{run}/confusion_matrix")
+    from flowsift.plans.evaluation import feature_importance_of
+
+    write_table(feature_importance_of(bundle), f"{run}/feature_importance")
+    return {"run": run, "version": version, "model": model}
+
+
+def retrain_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain from the exports and return the validation report of the new bundle."""
+    run = new_run_dir(spark, "retrain")
+    retrain(spark, data_dir, run)
+    report = spark.read.parquet(f"{run}/validation_report")
+    return report.select(LABEL, "precision", "recall", "f1", "support")
+
+
+def evaluate_retrained_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain, then score the written holdout with the new bundle: per-class holdout metrics."""
+    from flowsift.plans.evaluation import evaluate_holdout_folder
+
+    run = new_run_dir(spark, "retrain")
+    out = retrain(spark, data_dir, run)
+    return evaluate_holdout_folder(spark, f"{run}/holdout", out["model"])
