@@ -192,3 +192,42 @@ def evaluate_holdout_folder(
     scored = scoring.predict_labels(encoded, model, keys=[LABEL, "label_id"])
     report = metrics.classification_report(scored, model.labels)
     return report.select(F.lit(split).alias("split"), LABEL, "precision", "recall", "f1", "support")
+
+
+# The tree walk stated in SQL: every inbox line starts at node 0 of every tree of the newest bundle,
+# follows default_left on a missing z and z < threshold otherwise, and the largest summed leaf wins
+# (lowest class id on ties).
+PREDICT_CLASS_SQL = f"""
+WITH RECURSIVE
+b AS (SELECT max(bundle_id) AS id FROM bundle_trees),
+s AS (SELECT bundle_scaler.* FROM bundle_scaler, b WHERE bundle_id = b.id),
+t AS (SELECT bundle_trees.* FROM bundle_trees, b WHERE bundle_id = b.id),
+x AS (UNPIVOT (SELECT entry_id, {", ".join(FEATURES)} FROM flow_inbox)
+      ON {", ".join(FEATURES)} INTO NAME feature VALUE v),
+z AS (SELECT x.entry_id, s.feature_idx,
+             CASE WHEN isfinite((x.v - s.mean) / s.scale) THEN (x.v - s.mean) / s.scale END AS z
+      FROM x JOIN s USING (feature)),
+walk(entry_id, tree_round, class_id, node_id) AS (
+    SELECT entry_id, tree_round, class_id, 0 FROM flow_inbox, (SELECT DISTINCT tree_round, class_id FROM t)
+    UNION ALL
+    SELECT w.entry_id, w.tree_round, w.class_id,
+           CASE WHEN z.z IS NULL THEN (CASE WHEN n.default_left THEN n.left_id ELSE n.right_id END)
+                WHEN z.z < n.threshold THEN n.left_id ELSE n.right_id END
+    FROM walk w
+    JOIN t n ON n.tree_round = w.tree_round AND n.class_id = w.class_id AND n.node_id = w.node_id
+    LEFT JOIN z ON z.entry_id = w.entry_id AND z.feature_idx = n.feature_idx
+    WHERE n.leaf IS NULL
+),
+m AS (SELECT w.entry_id, w.class_id, sum(n.leaf) AS margin FROM walk w
+      JOIN t n ON n.tree_round = w.tree_round AND n.class_id = w.class_id AND n.node_id = w.node_id
+      WHERE n.leaf IS NOT NULL GROUP BY w.entry_id, w.class_id),
+ranked AS (SELECT entry_id, class_id,
+                  row_number() OVER (PARTITION BY entry_id ORDER BY margin DESC, class_id) AS r FROM m)
+SELECT entry_id, CAST(class_id AS INTEGER) AS class_id FROM ranked WHERE r = 1
+"""
+
+DECODE_LABELS_SQL = f"""
+WITH p AS ({PREDICT_CLASS_SQL})
+SELECT p.entry_id, p.class_id, l.label FROM p
+JOIN bundle_labels l ON l.class_id = p.class_id AND l.bundle_id = (SELECT max(bundle_id) FROM bundle_labels)
+"""

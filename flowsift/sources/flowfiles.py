@@ -141,7 +141,7 @@ def read_flow_csvs(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*[f.name for f in schema.fields])
+    return out.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def read_flow_table(
