@@ -99,6 +99,8 @@ def compile_bundle(bundle: Bundle, features: Sequence[str] = FEATURES) -> Compil
             raise ValueError(f"tree ({rnd}, {cls}) has no root node 0")
         base = len(feat)
         local = {nid: base + i for i, nid in enumerate(sorted(nodes))}
+        # A pointer to a node the tree does not have ends the walk there, adding 0 to the margin.
+        dead_end = base + len(nodes)
         for nid in sorted(nodes):
             f_idx, t, li, ri, dl, lv = nodes[nid]
             if lv is not None or f_idx is None:
@@ -109,14 +111,20 @@ def compile_bundle(bundle: Bundle, features: Sequence[str] = FEATURES) -> Compil
                 dleft.append(True)
                 leaf.append(float(lv) if lv is not None else 0.0)
             else:
-                if li not in local or ri not in local:
-                    raise ValueError(f"tree ({rnd}, {cls}) node {nid} points to a missing child")
+                li = li if li in local else None
+                ri = ri if ri in local else None
                 feat.append(int(f_idx))
-                thr.append(float(t))
-                lft.append(local[li])
-                rgt.append(local[ri])
+                thr.append(float(t) if t is not None else float("nan"))
+                lft.append(local[li] if li is not None else dead_end)
+                rgt.append(local[ri] if ri is not None else dead_end)
                 dleft.append(bool(dl))
                 leaf.append(0.0)
+        feat.append(-1)
+        thr.append(0.0)
+        lft.append(dead_end)
+        rgt.append(dead_end)
+        dleft.append(True)
+        leaf.append(0.0)
         tree_class.append(class_pos[cls])
         tree_root.append(local[0])
         ordered.append((class_pos[cls], nodes))
@@ -141,11 +149,13 @@ def compile_bundle(bundle: Bundle, features: Sequence[str] = FEATURES) -> Compil
     )
 
 
-def _depth(nodes: dict, nid: int) -> int:
+def _depth(nodes: dict, nid: int, seen: int = 0) -> int:
+    if nid not in nodes or seen > 64:
+        return 0
     f_idx, _, li, ri, _, lv = nodes[nid]
     if lv is not None or f_idx is None:
         return 0
-    return 1 + max(_depth(nodes, li), _depth(nodes, ri))
+    return 1 + max(_depth(nodes, li, seen + 1), _depth(nodes, ri, seen + 1))
 
 
 # ---------------------------------------------------------------- Spark expressions
@@ -160,10 +170,13 @@ def z_columns(model: CompiledModel, prefix: str = "") -> list[Column]:
 
 
 def _tree_expr(nodes: dict, nid: int) -> Column:
+    if nid not in nodes:
+        return F.lit(0.0)
     f_idx, t, li, ri, dl, lv = nodes[nid]
     if lv is not None or f_idx is None:
         return F.lit(float(lv) if lv is not None else 0.0)
-    go_left = F.coalesce(F.col(f"_z{int(f_idx)}") < F.lit(float(t)), F.lit(bool(dl)))
+    threshold = F.lit(float(t)) if t is not None else F.lit(None).cast("double")
+    go_left = F.coalesce(F.col(f"_z{int(f_idx)}") < threshold, F.lit(bool(dl)))
     return F.when(go_left, _tree_expr(nodes, li)).otherwise(_tree_expr(nodes, ri))
 
 
@@ -244,9 +257,10 @@ def margins_numpy(model: CompiledModel | dict, x: np.ndarray, chunk_cells: int =
             if not split.any():
                 break
             val = zc[rows, np.where(split, f, 0)]
-            missing = np.isnan(val)
+            thr = threshold[cur]
+            missing = np.isnan(val) | np.isnan(thr)
             with np.errstate(invalid="ignore"):
-                go_left = np.where(missing, default_left[cur], val < threshold[cur])
+                go_left = np.where(missing, default_left[cur], val < thr)
             nxt = np.where(go_left, left[cur], right[cur])
             cur = np.where(split, nxt, cur)
         out[lo : lo + step] = leaf[cur] @ onehot

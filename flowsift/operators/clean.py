@@ -150,3 +150,36 @@ def corpus_quality_report(raw: DataFrame, allowed: Sequence[str] = DISPLAY_LABEL
         F.count(F.when(~F.col("incomplete") & F.col("disallowed"), 1)).cast("bigint").alias("n_disallowed"),
         F.count(F.when(~F.col("incomplete") & ~F.col("disallowed"), 1)).cast("bigint").alias("n_clean"),
     )
+
+
+def rename_features(df: DataFrame, naming: str = "display", as_strings: bool = False) -> DataFrame:
+    """Rename the 19 feature columns between flowsift names and the export or display headers.
+
+    ``naming`` is ``"csv"`` (export headers), ``"display"`` (the detection log's shorter headers) or
+    ``"columns"`` (flowsift names); the source naming is recognised per column. With
+    ``as_strings`` every renamed feature becomes a string and a feature the table lacks is added
+    as an empty string, as a display grid shows it.
+    """
+    from flowsift.schema import CSV_FEATURE_NAMES, DISPLAY_NAMES
+
+    names = {
+        "columns": list(FEATURES),
+        "csv": list(CSV_FEATURE_NAMES),
+        "display": [DISPLAY_NAMES.get(c, c) for c in CSV_FEATURE_NAMES],
+    }
+    if naming not in names:
+        raise ValueError(f"unknown naming {naming!r}")
+    target = names[naming]
+    source_of: dict[str, int] = {}
+    for scheme in names.values():
+        for i, n in enumerate(scheme):
+            source_of.setdefault(n, i)
+    present = {source_of[c]: c for c in df.columns if c in source_of}
+    cols = [F.col(f"`{c}`") for c in df.columns if c not in source_of]
+    for i, new in enumerate(target):
+        if i in present:
+            c = F.col(f"`{present[i]}`")
+            cols.append((c.cast("string") if as_strings else c).alias(new))
+        elif as_strings:
+            cols.append(F.lit("").alias(new))
+    return df.select(*cols)

@@ -112,7 +112,7 @@ RAW_FLOW_SCHEMA = T.StructType(
         T.StructField("src_port", T.IntegerType(), True),
         T.StructField("dst_ip", T.StringType(), True),
         T.StructField("dst_port", T.IntegerType(), True),
-        T.StructField("started_at", T.TimestampType(), True),
+        T.StructField("started_at", T.TimestampNTZType(), True),
     ]
     + FEATURE_FIELDS
     + [T.StructField(m, T.DoubleType(), True) for m in UNUSED_METRICS]
@@ -127,7 +127,7 @@ INBOX_SCHEMA = T.StructType(
     [
         T.StructField("entry_id", T.LongType(), True),
         T.StructField("batch_file", T.StringType(), True),
-        T.StructField("landed_at", T.TimestampType(), True),
+        T.StructField("landed_at", T.TimestampNTZType(), True),
     ]
     + FEATURE_FIELDS
     + [T.StructField(LABEL, T.StringType(), True)]
@@ -138,7 +138,7 @@ PACKET_SCHEMA = T.StructType(
         T.StructField("packet_id", T.LongType(), True),
         T.StructField("sensor", T.StringType(), True),
         T.StructField("iface", T.StringType(), True),
-        T.StructField("captured_at", T.TimestampType(), True),
+        T.StructField("captured_at", T.TimestampNTZType(), True),
         T.StructField("capture_file", T.StringType(), True),
         T.StructField("frame", T.BinaryType(), True),
     ]

@@ -271,3 +271,17 @@ def write_residual_corpus(residual: DataFrame, folder: str) -> None:
 def read_residual_corpus(spark: SparkSession, folder: str, schema: T.StructType = RAW_FLOW_SCHEMA) -> DataFrame:
     """Read a residual corpus back with the flow-export schema (no type inference)."""
     return spark.read.schema(schema).parquet(folder).select(*[f.name for f in schema.fields])
+
+
+def init_inbox(spark: SparkSession, inbox: str, features: Sequence[str] = FEATURES) -> bool:
+    """Create an empty inbox that already carries the 19-feature schema, unless one exists.
+
+    Streams that read the inbox start from a new checkpoint; lines already in an existing inbox
+    are never removed. Returns whether the inbox was created.
+    """
+    fs, jpath = _fs(spark, inbox)
+    if fs.exists(jpath):
+        return False
+    schema = T.StructType([T.StructField(f, T.DoubleType(), True) for f in features])
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(inbox)
+    return True

@@ -106,3 +106,21 @@ def test_append_to_inbox(spark, tmp_path):
     assert flowfiles.append_to_inbox(df, inbox)
     back = spark.read.parquet(inbox)
     assert back.count() == 2 and back.columns == list(FEATURES)
+
+
+def test_rename_features(spark):
+    df = spark.createDataFrame([(1.0, 2.0, "BENIGN")], "protocol double, bwd_packets double, label string")
+    shown = clean.rename_features(df, "display", as_strings=True)
+    assert "Total Bwd Packets" in shown.columns and "Protocol" in shown.columns
+    row = shown.first()
+    assert row["Total Bwd Packets"] == "2.0" and row["Flow Duration"] == "" and row["label"] == "BENIGN"
+    back = clean.rename_features(clean.rename_features(df, "csv"), "columns")
+    assert set(back.columns) == {"protocol", "bwd_packets", "label"}
+
+
+def test_init_inbox(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    assert flowfiles.init_inbox(spark, inbox)
+    assert not flowfiles.init_inbox(spark, inbox)
+    back = spark.read.parquet(inbox)
+    assert back.count() == 0 and back.columns == list(FEATURES)
