@@ -336,3 +336,23 @@ SELECT CAST(dense_rank() OVER (ORDER BY batch_file) - 1 AS INTEGER) AS batch_no,
        entry_id, {", ".join(FEATURES)}
 FROM flow_inbox
 """
+
+
+def holdout_leakage(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Per label: training-pool rows after the seeded 20% holdout, and how many of them equal a
+    holdout row on the 19 features and label (the copies an identity purge leaves in training).
+
+    The holdout's distinct value keys are joined to the pool; each pool row is counted once.
+    """
+    from flowsift.operators.joins import value_key_columns
+
+    cleaned = clean_flows(spark, data_dir).select("record_id", *FEATURES, LABEL)
+    held_ids = sampling.stratified_holdout(cleaned.select("record_id", LABEL), Fraction(1, 5), seed=seed)
+    holdout = cleaned.join(held_ids.select("record_id"), "record_id", "left_semi")
+    pool = cleaned.join(held_ids.select("record_id"), "record_id", "left_anti")
+    keys = value_key_columns()
+    marked = pool.join(holdout.select(*keys).distinct().withColumn("_leak", F.lit(True)), keys, "left")
+    return marked.groupBy(LABEL).agg(
+        F.count(F.lit(1)).alias("pool_rows"),
+        F.count(F.col("_leak")).alias("leaked_rows"),
+    )

@@ -84,3 +84,14 @@ def test_running_sums_by_group(spark):
     out = {(r["g"], r["v"]): r["w_cum"] for r in with_running_sums(df.repartition(4), ["v"], ["w"], group="g").collect()}
     for g in range(3):
         assert (out[(g, 1.0)], out[(g, 2.0)], out[(g, 3.0)]) == (2.0, 3.0, 7.0)
+
+
+def test_holdout_leakage_counts(spark):
+    from conftest import data_dir
+    from flowsift.plans import flows
+
+    d = data_dir("sf0.01")
+    rows = {r["label"]: r for r in flows.holdout_leakage(spark, d).collect()}
+    pool = {r["label"]: r["n_rows"] for r in flows.training_class_counts(spark, d).collect()}
+    assert {k: v["pool_rows"] for k, v in rows.items()} == pool
+    assert all(0 <= v["leaked_rows"] <= v["pool_rows"] for v in rows.values())
