@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowsift.functions.trees import CompiledModel, compile_bundle
 from flowsift.operators import aggregates, metrics, scoring
 from flowsift.plans.flows import CLEAN_RECORDS_SQL, clean_flows
-from flowsift.schema import FEATURES, LABEL, PREDICTION
+from flowsift.schema import DISPLAY_LABELS, FEATURES, LABEL, PREDICTION
 from flowsift.session import new_run_dir
 from flowsift.sources import bundle as bundles
 from flowsift.sources import tables
@@ -194,40 +194,132 @@ def evaluate_holdout_folder(
     return report.select(F.lit(split).alias("split"), LABEL, "precision", "recall", "f1", "support")
 
 
-# The tree walk stated in SQL: every inbox line starts at node 0 of every tree of the newest bundle,
-# follows default_left on a missing z and z < threshold otherwise, and the largest summed leaf wins
-# (lowest class id on ties).
-PREDICT_CLASS_SQL = f"""
-WITH RECURSIVE
-b AS (SELECT max(bundle_id) AS id FROM bundle_trees),
-s AS (SELECT bundle_scaler.* FROM bundle_scaler, b WHERE bundle_id = b.id),
-t AS (SELECT bundle_trees.* FROM bundle_trees, b WHERE bundle_id = b.id),
-x AS (UNPIVOT (SELECT entry_id, {", ".join(FEATURES)} FROM flow_inbox)
-      ON {", ".join(FEATURES)} INTO NAME feature VALUE v),
-z AS (SELECT x.entry_id, s.feature_idx,
-             CASE WHEN isfinite((x.v - s.mean) / s.scale) THEN (x.v - s.mean) / s.scale END AS z
+# The tree walk stated in SQL, over any input ``inp(k, <19 features>)`` with a unique key ``k``:
+# every row starts at node 0 of every tree of the chosen bundle, follows default_left on a missing
+# z and z < threshold otherwise; a class margin is the sum of the leaves reached. ``margins`` has
+# (k, class_id, margin) for every class of the vocabulary, ``predicted`` the winning class (largest
+# margin, lowest class id on ties) and its label.
+def _walk_sql(bundle: str) -> str:
+    return f"""
+s AS (SELECT * FROM bundle_scaler WHERE bundle_id = {bundle}),
+t AS (SELECT * FROM bundle_trees WHERE bundle_id = {bundle}),
+v AS (SELECT * FROM bundle_labels WHERE bundle_id = {bundle}),
+x AS (UNPIVOT (SELECT * FROM inp) ON {", ".join(FEATURES)} INTO NAME feature VALUE xv),
+z AS (SELECT x.k, s.feature_idx,
+             CASE WHEN isfinite((x.xv - s.mean) / s.scale) THEN (x.xv - s.mean) / s.scale END AS z
       FROM x JOIN s USING (feature)),
-walk(entry_id, tree_round, class_id, node_id) AS (
-    SELECT entry_id, tree_round, class_id, 0 FROM flow_inbox, (SELECT DISTINCT tree_round, class_id FROM t)
+walk(k, tree_round, class_id, node_id) AS (
+    SELECT k, tree_round, class_id, 0 FROM inp, (SELECT DISTINCT tree_round, class_id FROM t)
     UNION ALL
-    SELECT w.entry_id, w.tree_round, w.class_id,
+    SELECT w.k, w.tree_round, w.class_id,
            CASE WHEN z.z IS NULL THEN (CASE WHEN n.default_left THEN n.left_id ELSE n.right_id END)
                 WHEN z.z < n.threshold THEN n.left_id ELSE n.right_id END
     FROM walk w
     JOIN t n ON n.tree_round = w.tree_round AND n.class_id = w.class_id AND n.node_id = w.node_id
-    LEFT JOIN z ON z.entry_id = w.entry_id AND z.feature_idx = n.feature_idx
+    LEFT JOIN z ON z.k = w.k AND z.feature_idx = n.feature_idx
     WHERE n.leaf IS NULL
 ),
-m AS (SELECT w.entry_id, w.class_id, sum(n.leaf) AS margin FROM walk w
-      JOIN t n ON n.tree_round = w.tree_round AND n.class_id = w.class_id AND n.node_id = w.node_id
-      WHERE n.leaf IS NOT NULL GROUP BY w.entry_id, w.class_id),
-ranked AS (SELECT entry_id, class_id,
-                  row_number() OVER (PARTITION BY entry_id ORDER BY margin DESC, class_id) AS r FROM m)
-SELECT entry_id, CAST(class_id AS INTEGER) AS class_id FROM ranked WHERE r = 1
+leaves AS (SELECT w.k, w.class_id, sum(n.leaf) AS margin FROM walk w
+           JOIN t n ON n.tree_round = w.tree_round AND n.class_id = w.class_id AND n.node_id = w.node_id
+           WHERE n.leaf IS NOT NULL GROUP BY w.k, w.class_id),
+margins AS (SELECT inp.k, v.class_id, coalesce(l.margin, 0.0) AS margin
+            FROM inp CROSS JOIN v LEFT JOIN leaves l ON l.k = inp.k AND l.class_id = v.class_id),
+ranked AS (SELECT k, class_id, row_number() OVER (PARTITION BY k ORDER BY margin DESC, class_id) AS r FROM margins),
+predicted AS (SELECT r.k, r.class_id, v.label AS prediction FROM ranked r JOIN v USING (class_id) WHERE r.r = 1)"""
+
+
+_CURRENT = "(SELECT max(bundle_id) FROM bundle_labels)"
+_INBOX_INPUT = f"inp AS (SELECT entry_id AS k, {", ".join(FEATURES)} FROM flow_inbox)"
+
+PREDICT_CLASS_SQL = f"""
+WITH RECURSIVE {_INBOX_INPUT}, {_walk_sql(_CURRENT)}
+SELECT k AS entry_id, CAST(class_id AS INTEGER) AS class_id FROM predicted
 """
 
 DECODE_LABELS_SQL = f"""
-WITH p AS ({PREDICT_CLASS_SQL})
-SELECT p.entry_id, p.class_id, l.label FROM p
-JOIN bundle_labels l ON l.class_id = p.class_id AND l.bundle_id = (SELECT max(bundle_id) FROM bundle_labels)
+WITH RECURSIVE {_INBOX_INPUT}, {_walk_sql(_CURRENT)}
+SELECT k AS entry_id, CAST(class_id AS INTEGER) AS class_id, prediction AS label FROM predicted
+"""
+
+CLASS_MARGINS_SQL = f"""
+WITH RECURSIVE {_INBOX_INPUT}, {_walk_sql(_CURRENT)}
+SELECT k AS entry_id, CAST(class_id AS INTEGER) AS class_id, margin FROM margins
+"""
+
+COMPARE_BUNDLE_VERSIONS_SQL = f"""
+WITH RECURSIVE {_INBOX_INPUT},
+old AS (WITH RECURSIVE {_walk_sql("1")} SELECT k, prediction FROM predicted),
+new AS (WITH RECURSIVE {_walk_sql(_CURRENT)} SELECT k, prediction FROM predicted)
+SELECT old.prediction AS old_prediction, new.prediction AS new_prediction, count(*) AS n
+FROM old JOIN new USING (k) GROUP BY 1, 2
+"""
+
+SCORE_FLOW_TABLE_SQL = f"""
+WITH RECURSIVE inp AS (SELECT DISTINCT record_id AS k, {", ".join(FEATURES)} FROM flow_records), {_walk_sql(_CURRENT)}
+SELECT r.record_id, p.prediction, {", ".join("r." + f for f in FEATURES)}
+FROM flow_records r JOIN predicted p ON p.k = r.record_id
+"""
+
+DETECTION_COUNTS_SQL = f"""
+WITH RECURSIVE inp AS (SELECT DISTINCT record_id AS k, {", ".join(FEATURES)} FROM flow_records), {_walk_sql(_CURRENT)},
+pos AS (SELECT * FROM (VALUES {", ".join(f"({i}, '{lab}')" for i, lab in enumerate(DISPLAY_LABELS))}) d(position, label)),
+scored AS (SELECT p.prediction FROM flow_records r JOIN predicted p ON p.k = r.record_id)
+SELECT CAST(pos.position AS INTEGER) AS position, pos.label, CAST(count(scored.prediction) AS BIGINT) AS n
+FROM pos LEFT JOIN scored ON scored.prediction = pos.label GROUP BY pos.position, pos.label
+"""
+
+# Evaluation rows: clean records scored with the current bundle.
+_EVAL_SQL = f"""WITH RECURSIVE {CLEAN_RECORDS_SQL},
+inp AS (SELECT record_id AS k, {", ".join(FEATURES)} FROM clean), {_walk_sql(_CURRENT)},
+ev AS (SELECT c.record_id, c.label AS actual, p.prediction AS predicted, c.source_file, c.dst_ip
+       FROM clean c JOIN predicted p ON p.k = c.record_id),
+cls AS (SELECT class_id, label FROM v),
+stats AS (
+    SELECT cls.class_id, cls.label,
+           (SELECT count(*) FROM ev WHERE ev.actual = cls.label AND ev.predicted = cls.label) AS tp,
+           (SELECT count(*) FROM ev WHERE ev.actual = cls.label) AS support,
+           (SELECT count(*) FROM ev WHERE ev.predicted = cls.label) AS n_pred
+    FROM cls),
+report AS (
+    SELECT class_id, label, tp, support, n_pred,
+           CASE WHEN n_pred = 0 THEN 0.0 ELSE tp / n_pred END AS precision,
+           CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall
+    FROM stats),
+report_f1 AS (
+    SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+    FROM report)"""
+
+CONFUSION_MATRIX_SQL = f"""{_EVAL_SQL}
+SELECT a.label AS actual, p.label AS predicted,
+       CAST((SELECT count(*) FROM ev WHERE ev.actual = a.label AND ev.predicted = p.label) AS BIGINT) AS n
+FROM cls a CROSS JOIN cls p
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""{_EVAL_SQL}
+SELECT label, precision, recall, f1, CAST(support AS BIGINT) AS support FROM report_f1
+"""
+
+SUPPORT_VS_F1_SQL = f"""{_EVAL_SQL}
+SELECT label, CAST(support AS BIGINT) AS support, f1 FROM report_f1
+"""
+
+CLASS_SUPPORT_SQL = f"""{_EVAL_SQL}
+SELECT CAST(class_id AS INTEGER) AS class_id, label, CAST(support AS BIGINT) AS support FROM report_f1
+"""
+
+REPORT_SUMMARY_SQL = f"""{_EVAL_SQL}
+SELECT 'accuracy' AS name, CAST(NULL AS DOUBLE) AS precision, CAST(NULL AS DOUBLE) AS recall,
+       (SELECT count(*) FROM ev WHERE actual = predicted) / (SELECT count(*) FROM ev) AS f1,
+       (SELECT count(*) FROM ev) AS support
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), (SELECT count(*) FROM ev)
+FROM report_f1 WHERE support > 0 OR n_pred > 0
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+       sum(f1 * support) / sum(support), (SELECT count(*) FROM ev)
+FROM report_f1
+"""
+
+MISCLASSIFIED_FLOWS_SQL = f"""{_EVAL_SQL}
+SELECT record_id, actual AS label, predicted AS prediction, source_file, dst_ip FROM ev WHERE actual <> predicted
 """

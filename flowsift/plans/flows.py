@@ -134,7 +134,8 @@ def prepare_labelled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(cleaned, f"{run}/clean")
     stored = spark.read.parquet(f"{run}/clean")
     vocab = aggregates.fit_label_vocabulary(stored)
-    return encode_with_vocabulary(stored, vocab)
+    write_table(encode_with_vocabulary(stored, vocab), f"{run}/labelled")
+    return spark.read.parquet(f"{run}/labelled")
 
 
 PREPARE_LABELLED_FLOWS_SQL = f"""

@@ -25,6 +25,16 @@ CASES = {
     "predict_class": (evaluation.predict_class, evaluation.PREDICT_CLASS_SQL),
     "decode_labels": (evaluation.decode_labels, evaluation.DECODE_LABELS_SQL),
     "filter_interfaces": (packets.filter_interfaces, packets.FILTER_INTERFACES_SQL),
+    "class_margins": (evaluation.class_margins, evaluation.CLASS_MARGINS_SQL),
+    "compare_bundle_versions": (evaluation.compare_bundle_versions, evaluation.COMPARE_BUNDLE_VERSIONS_SQL),
+    "score_flow_table": (evaluation.score_flow_table, evaluation.SCORE_FLOW_TABLE_SQL),
+    "detection_counts": (evaluation.detection_counts, evaluation.DETECTION_COUNTS_SQL),
+    "confusion_matrix": (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
+    "classification_report": (evaluation.classification_report, evaluation.CLASSIFICATION_REPORT_SQL),
+    "support_vs_f1": (evaluation.support_vs_f1, evaluation.SUPPORT_VS_F1_SQL),
+    "class_support": (evaluation.class_support, evaluation.CLASS_SUPPORT_SQL),
+    "report_summary": (evaluation.report_summary, evaluation.REPORT_SUMMARY_SQL),
+    "misclassified_flows": (evaluation.misclassified_flows, evaluation.MISCLASSIFIED_FLOWS_SQL),
 }
 
 
