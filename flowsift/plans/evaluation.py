@@ -156,27 +156,6 @@ def detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.detection_counts(score_flow_table(spark, data_dir))
 
 
-__all__ = [
-    "CLEAN_RECORDS_SQL",
-    "FEATURE_IMPORTANCE_SQL",
-    "class_margins",
-    "class_support",
-    "classification_report",
-    "compare_bundle_versions",
-    "confusion_matrix",
-    "current_model",
-    "decode_labels",
-    "detection_counts",
-    "evaluation_rows",
-    "feature_importance",
-    "misclassified_flows",
-    "predict_class",
-    "report_summary",
-    "save_load_bundle",
-    "score_flow_table",
-    "support_vs_f1",
-]
-
 
 def evaluate_holdout_folder(
     spark: SparkSession, holdout_root: str, model: CompiledModel, split: str = "holdout"

@@ -10,7 +10,6 @@ from flowsift.functions.frames import decode_frames as decode
 from flowsift.operators import packets as ops
 from flowsift.operators import scoring
 from flowsift.plans.evaluation import current_model
-from flowsift.schema import FEATURES
 from flowsift.sources import tables
 
 
@@ -89,5 +88,3 @@ def score_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = ops.packet_features(tables.packet_frames(spark, data_dir), keys=("packet_id", "iface"))
     return scoring.score_flows(flows, model, keys=["packet_id", "iface"]).select("packet_id", "iface", "prediction")
 
-
-__all__ = ["FEATURES"]

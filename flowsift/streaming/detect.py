@@ -21,7 +21,7 @@ from flowsift.functions.trees import CompiledModel
 from flowsift.operators import packets as packet_ops
 from flowsift.operators.aggregates import display_label_table
 from flowsift.operators.scoring import score_flows
-from flowsift.schema import DISPLAY_LABELS, FEATURES, INBOX_SCHEMA, PACKET_SCHEMA, PREDICTION
+from flowsift.schema import DISPLAY_LABELS, INBOX_SCHEMA, PACKET_SCHEMA, PREDICTION
 from flowsift.sources.flowfiles import _fs
 
 
@@ -169,5 +169,3 @@ def latest_counts(spark: SparkSession, counts_root: str, labels: Sequence[str] =
         return spark.createDataFrame([(i, lab, 0) for i, lab in enumerate(labels)], "position int, label string, n bigint")
     return spark.read.parquet(folders[-1])
 
-
-__all__ = ["FEATURES"]

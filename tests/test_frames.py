@@ -5,7 +5,6 @@ from __future__ import annotations
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowsift.functions.frames import decode_frames
 from flowsift.functions.packets import packet_feature_columns

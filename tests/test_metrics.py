@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowsift.operators import aggregates, metrics
 from flowsift.plans.flows import encode_with_vocabulary

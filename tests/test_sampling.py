@@ -5,7 +5,6 @@ from __future__ import annotations
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowsift.operators import sampling
 from flowsift.operators.ids import with_global_position, with_running_sums

@@ -8,7 +8,6 @@ from conftest import data_dir
 from flowsift.functions.trees import compile_bundle
 from flowsift.operators import scoring
 from flowsift.plans import streams
-from flowsift.schema import FEATURES
 from flowsift.sources import bundle as bundles
 from flowsift.sources import tables
 from flowsift.streaming import detect
