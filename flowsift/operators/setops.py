@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.operators.ids import with_global_position
@@ -31,10 +31,11 @@ def merge_flow_tables(parts: Sequence[DataFrame], columns: Sequence[str] | None
 def append_batches(df: DataFrame, batch_col: str, order_col: str) -> DataFrame:
     """Ordered union of batches: ``batch_no`` (0-based, batches in ``batch_col`` order) and ``seq``
     (1-based position over batch, then ``order_col``); a selection added twice appears twice."""
-    # One row per batch: the window over the distinct batch names is tiny.
+    # Batch numbers are positions among the distinct batch names, numbered without a global window;
+    # the number of batches grows with the inbox, so the name table is joined, not broadcast.
     batches = df.select(batch_col).distinct()
-    numbered = batches.select(
-        batch_col, (F.dense_rank().over(Window.orderBy(batch_col)) - 1).cast("int").alias("batch_no")
+    numbered = with_global_position(batches, [batch_col], name="batch_no").withColumn(
+        "batch_no", F.col("batch_no").cast("int")
     )
-    with_no = df.join(F.broadcast(numbered), batch_col)
+    with_no = df.join(numbered, batch_col)
     return with_global_position(with_no, ["batch_no", order_col], name="seq", start=1)
