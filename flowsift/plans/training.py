@@ -1,6 +1,6 @@
 """Training jobs: splits, bin cuts, root-split check, the boosted-tree trainer and retraining.
 
-Retraining follows the reference pipeline: clean the exports, hold out 20% per label (written as
+Retraining runs the whole pipeline: clean the exports, hold out 20% per label (written as
 CSV), purge rows equal to holdout rows from a copy of the exports, fit the scaler on all clean rows,
 split the rest 70/30, fit the model on the scaled training split, save a new bundle version and
 write the validation report, confusion matrix and feature importance. The running scorer's bundle
