@@ -178,7 +178,7 @@ def evaluate_holdout_folder(
 # z and z < threshold otherwise; a class margin is the sum of the leaves reached. ``margins`` has
 # (k, class_id, margin) for every class of the vocabulary, ``predicted`` the winning class (largest
 # margin, lowest class id on ties) and its label.
-def _walk_sql(bundle: str) -> str:
+def walk_sql(bundle: str) -> str:
     return f"""
 s AS (SELECT * FROM bundle_scaler WHERE bundle_id = {bundle}),
 t AS (SELECT * FROM bundle_trees WHERE bundle_id = {bundle}),
@@ -207,40 +207,40 @@ ranked AS (SELECT k, class_id, row_number() OVER (PARTITION BY k ORDER BY margin
 predicted AS (SELECT r.k, r.class_id, v.label AS prediction FROM ranked r JOIN v USING (class_id) WHERE r.r = 1)"""
 
 
-_CURRENT = "(SELECT max(bundle_id) FROM bundle_labels)"
+CURRENT_BUNDLE_SQL = "(SELECT max(bundle_id) FROM bundle_labels)"
 _INBOX_INPUT = f"inp AS (SELECT entry_id AS k, {", ".join(FEATURES)} FROM flow_inbox)"
 
 PREDICT_CLASS_SQL = f"""
-WITH RECURSIVE {_INBOX_INPUT}, {_walk_sql(_CURRENT)}
+WITH RECURSIVE {_INBOX_INPUT}, {walk_sql(CURRENT_BUNDLE_SQL)}
 SELECT k AS entry_id, CAST(class_id AS INTEGER) AS class_id FROM predicted
 """
 
 DECODE_LABELS_SQL = f"""
-WITH RECURSIVE {_INBOX_INPUT}, {_walk_sql(_CURRENT)}
+WITH RECURSIVE {_INBOX_INPUT}, {walk_sql(CURRENT_BUNDLE_SQL)}
 SELECT k AS entry_id, CAST(class_id AS INTEGER) AS class_id, prediction AS label FROM predicted
 """
 
 CLASS_MARGINS_SQL = f"""
-WITH RECURSIVE {_INBOX_INPUT}, {_walk_sql(_CURRENT)}
+WITH RECURSIVE {_INBOX_INPUT}, {walk_sql(CURRENT_BUNDLE_SQL)}
 SELECT k AS entry_id, CAST(class_id AS INTEGER) AS class_id, margin FROM margins
 """
 
 COMPARE_BUNDLE_VERSIONS_SQL = f"""
 WITH RECURSIVE {_INBOX_INPUT},
-old AS (WITH RECURSIVE {_walk_sql("1")} SELECT k, prediction FROM predicted),
-new AS (WITH RECURSIVE {_walk_sql(_CURRENT)} SELECT k, prediction FROM predicted)
+old AS (WITH RECURSIVE {walk_sql("1")} SELECT k, prediction FROM predicted),
+new AS (WITH RECURSIVE {walk_sql(CURRENT_BUNDLE_SQL)} SELECT k, prediction FROM predicted)
 SELECT old.prediction AS old_prediction, new.prediction AS new_prediction, count(*) AS n
 FROM old JOIN new USING (k) GROUP BY 1, 2
 """
 
 SCORE_FLOW_TABLE_SQL = f"""
-WITH RECURSIVE inp AS (SELECT DISTINCT record_id AS k, {", ".join(FEATURES)} FROM flow_records), {_walk_sql(_CURRENT)}
+WITH RECURSIVE inp AS (SELECT DISTINCT record_id AS k, {", ".join(FEATURES)} FROM flow_records), {walk_sql(CURRENT_BUNDLE_SQL)}
 SELECT r.record_id, p.prediction, {", ".join("r." + f for f in FEATURES)}
 FROM flow_records r JOIN predicted p ON p.k = r.record_id
 """
 
 DETECTION_COUNTS_SQL = f"""
-WITH RECURSIVE inp AS (SELECT DISTINCT record_id AS k, {", ".join(FEATURES)} FROM flow_records), {_walk_sql(_CURRENT)},
+WITH RECURSIVE inp AS (SELECT DISTINCT record_id AS k, {", ".join(FEATURES)} FROM flow_records), {walk_sql(CURRENT_BUNDLE_SQL)},
 pos AS (SELECT * FROM (VALUES {", ".join(f"({i}, '{lab}')" for i, lab in enumerate(DISPLAY_LABELS))}) d(position, label)),
 scored AS (SELECT p.prediction FROM flow_records r JOIN predicted p ON p.k = r.record_id)
 SELECT CAST(pos.position AS INTEGER) AS position, pos.label, CAST(count(scored.prediction) AS BIGINT) AS n
@@ -249,7 +249,7 @@ FROM pos LEFT JOIN scored ON scored.prediction = pos.label GROUP BY pos.position
 
 # Evaluation rows: clean records scored with the current bundle.
 _EVAL_SQL = f"""WITH RECURSIVE {CLEAN_RECORDS_SQL},
-inp AS (SELECT record_id AS k, {", ".join(FEATURES)} FROM clean), {_walk_sql(_CURRENT)},
+inp AS (SELECT record_id AS k, {", ".join(FEATURES)} FROM clean), {walk_sql(CURRENT_BUNDLE_SQL)},
 ev AS (SELECT c.record_id, c.label AS actual, p.prediction AS predicted, c.source_file, c.dst_ip
        FROM clean c JOIN predicted p ON p.k = c.record_id),
 cls AS (SELECT class_id, label FROM v),
@@ -302,3 +302,9 @@ FROM report_f1
 MISCLASSIFIED_FLOWS_SQL = f"""{_EVAL_SQL}
 SELECT record_id, actual AS label, predicted AS prediction, source_file, dst_ip FROM ev WHERE actual <> predicted
 """
+
+
+SAVE_LOAD_BUNDLE_SQL = f"""
+WITH RECURSIVE {_INBOX_INPUT}, {walk_sql(CURRENT_BUNDLE_SQL)}
+SELECT k AS entry_id, prediction FROM predicted
+"""

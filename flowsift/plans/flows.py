@@ -357,3 +357,20 @@ def holdout_leakage(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
         F.count(F.lit(1)).alias("pool_rows"),
         F.count(F.col("_leak")).alias("leaked_rows"),
     )
+
+
+_DOUBLE_COLUMNS = FEATURES + ("flow_iat_mean", "init_win_fwd", "active_mean")
+_ALL_COLUMNS = ("record_id", "source_file", "flow_key", "src_ip", "src_port", "dst_ip", "dst_port", "started_at") + _DOUBLE_COLUMNS + ("label",)
+
+NULLIFY_NON_FINITE_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" if c in _DOUBLE_COLUMNS else c for c in _ALL_COLUMNS
+) + " FROM flow_records"
+
+DROP_INCOMPLETE_SQL = f"SELECT * FROM flow_records WHERE {_PRESENT_SQL}"
+
+FILTER_LABELS_SQL = f"SELECT * FROM flow_records WHERE label IN ({_ALLOWED_SQL})"
+
+SELECT_FEATURES_SQL = f"SELECT {", ".join(FEATURES)}, label FROM flow_records"
+
+STRIP_LABELS_SQL = f"SELECT entry_id, batch_file, landed_at, {", ".join(FEATURES)} FROM flow_inbox"
+

@@ -79,3 +79,38 @@ def running_detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     _run(detect.start_running_counts(streams, f"{run}/counts", f"{run}/counts_checkpoint"))
     return detect.latest_counts(spark, f"{run}/counts")
+
+
+def _flow_detections_sql() -> str:
+    from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, walk_sql
+
+    return f"""WITH RECURSIVE inp AS (SELECT entry_id AS k, {", ".join(FEATURES)} FROM flow_inbox),
+{walk_sql(CURRENT_BUNDLE_SQL)}"""
+
+
+READ_PACKET_STREAM_SQL = "SELECT * FROM packet_frames"
+
+DETECT_FLOW_STREAM_SQL = _flow_detections_sql() + f"""
+SELECT i.entry_id, p.prediction, {", ".join("i." + f for f in FEATURES)}
+FROM flow_inbox i JOIN predicted p ON p.k = i.entry_id"""
+
+
+def _running_counts_sql() -> str:
+    from flowsift.plans.packets import DECODED_FRAMES_CTE, _IFACE_ALLOWED_SQL, _PACKET_FEATURES_SELECT
+    from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, walk_sql
+    from flowsift.schema import DISPLAY_LABELS
+
+    positions = ", ".join(f"({i}, '{lab}')" for i, lab in enumerate(DISPLAY_LABELS))
+    return f"""WITH RECURSIVE {DECODED_FRAMES_CTE},
+feat AS (SELECT packet_id, {_PACKET_FEATURES_SELECT} FROM decoded WHERE decode_ok AND {_IFACE_ALLOWED_SQL}),
+inp AS (SELECT 'p' || CAST(packet_id AS VARCHAR) AS k, {", ".join(FEATURES)} FROM (SELECT DISTINCT * FROM feat)
+        UNION ALL SELECT 'f' || CAST(entry_id AS VARCHAR), {", ".join(FEATURES)} FROM flow_inbox),
+{walk_sql(CURRENT_BUNDLE_SQL)},
+det AS (SELECT p.prediction FROM feat JOIN predicted p ON p.k = 'p' || CAST(feat.packet_id AS VARCHAR)
+        UNION ALL SELECT p.prediction FROM flow_inbox i JOIN predicted p ON p.k = 'f' || CAST(i.entry_id AS VARCHAR)),
+pos AS (SELECT * FROM (VALUES {positions}) d(position, label))
+SELECT CAST(pos.position AS INTEGER) AS position, pos.label, CAST(count(det.prediction) AS BIGINT) AS n
+FROM pos LEFT JOIN det ON det.prediction = pos.label GROUP BY pos.position, pos.label"""
+
+
+RUNNING_DETECTION_COUNTS_SQL = _running_counts_sql()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duck, normalize
-from flowsift.plans import evaluation, flows, packets
+from flowsift.plans import evaluation, flows, packets, streams
 
 CASES = {
     "training_class_counts": (flows.training_class_counts, flows.TRAINING_CLASS_COUNTS_SQL),
@@ -35,6 +35,26 @@ CASES = {
     "class_support": (evaluation.class_support, evaluation.CLASS_SUPPORT_SQL),
     "report_summary": (evaluation.report_summary, evaluation.REPORT_SUMMARY_SQL),
     "misclassified_flows": (evaluation.misclassified_flows, evaluation.MISCLASSIFIED_FLOWS_SQL),
+    "save_load_bundle": (evaluation.save_load_bundle, evaluation.SAVE_LOAD_BUNDLE_SQL),
+    "nullify_non_finite": (flows.nullify_non_finite, flows.NULLIFY_NON_FINITE_SQL),
+    "drop_incomplete": (flows.drop_incomplete, flows.DROP_INCOMPLETE_SQL),
+    "filter_labels": (flows.filter_labels, flows.FILTER_LABELS_SQL),
+    "select_features": (flows.select_features, flows.SELECT_FEATURES_SQL),
+    "strip_labels": (flows.strip_labels, flows.STRIP_LABELS_SQL),
+    "decode_frames": (packets.decode_frames, packets.DECODE_FRAMES_SQL),
+    "drop_failed_packets": (packets.drop_failed_packets, packets.DROP_FAILED_PACKETS_SQL),
+    "decode_failure_report": (packets.decode_failure_report, packets.DECODE_FAILURE_REPORT_SQL),
+    "packet_features": (packets.packet_features, packets.PACKET_FEATURES_SQL),
+    "packet_protocol": (packets.packet_protocol, packets.PACKET_PROTOCOL_SQL),
+    "packet_lengths": (packets.packet_lengths, packets.PACKET_LENGTHS_SQL),
+    "tcp_flag_indicators": (packets.tcp_flag_indicators, packets.TCP_FLAG_INDICATORS_SQL),
+    "packet_header_length": (packets.packet_header_length, packets.PACKET_HEADER_LENGTH_SQL),
+    "score_packets": (packets.score_packets, packets.SCORE_PACKETS_SQL),
+    "detect_packet_stream": (streams.detect_packet_stream, packets.DETECT_PACKET_STREAM_SQL),
+    "packet_detections_per_interface": (streams.packet_detections_per_interface, packets.PACKET_DETECTIONS_PER_INTERFACE_SQL),
+    "read_packet_stream": (streams.read_packet_stream, streams.READ_PACKET_STREAM_SQL),
+    "detect_flow_stream": (streams.detect_flow_stream, streams.DETECT_FLOW_STREAM_SQL),
+    "running_detection_counts": (streams.running_detection_counts, streams.RUNNING_DETECTION_COUNTS_SQL),
 }
 
 
