@@ -301,11 +301,19 @@ FROM ranked JOIN pos USING (label) WHERE rank <= {REPLAY_QUOTA}
 
 
 def shuffle_replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replay batch in a fresh random order (no seed), renumbered from 1 as ``seq``."""
-    batch = replay_batch(spark, data_dir).withColumn("_r", F.rand())
+    """The replay batch in a fresh random order, renumbered from 1 as ``seq``.
+
+    The caller gives no seed: one is drawn on the driver for this call, and the order is a hash of
+    it, so a recomputed partition (after a lost executor) keeps the same order within the run.
+    """
+    import secrets
+
     from pyspark.sql import Window
 
-    return batch.select(F.row_number().over(Window.orderBy("_r")).cast("bigint").alias("seq"), "replay_pos", *FEATURES)
+    batch = replay_batch(spark, data_dir).withColumn("_r", sampling.seeded_hash(secrets.randbits(62), "replay", "replay_pos"))
+    # The batch holds at most 12 x quota rows, so one ordering window over it stays small.
+    order = Window.orderBy("_r", "replay_pos")
+    return batch.select(F.row_number().over(order).cast("bigint").alias("seq"), "replay_pos", *FEATURES)
 
 
 def assign_splits(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -94,3 +94,14 @@ def test_holdout_leakage_counts(spark):
     pool = {r["label"]: r["n_rows"] for r in flows.training_class_counts(spark, d).collect()}
     assert {k: v["pool_rows"] for k, v in rows.items()} == pool
     assert all(0 <= v["leaked_rows"] <= v["pool_rows"] for v in rows.values())
+
+
+def test_shuffle_replay_batch_is_a_renumbered_permutation(spark):
+    from conftest import data_dir
+    from flowsift.plans import flows
+
+    d = data_dir("sf0.001")
+    batch = sorted(tuple(r) for r in flows.replay_batch(spark, d).collect())
+    shuffled = flows.shuffle_replay_batch(spark, d).collect()
+    assert sorted(r["seq"] for r in shuffled) == list(range(1, len(batch) + 1))
+    assert sorted(tuple(r)[1:] for r in shuffled) == batch
