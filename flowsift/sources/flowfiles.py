@@ -145,10 +145,13 @@ def read_flow_csvs(
 
 
 def read_flow_table(
-    spark: SparkSession, folder: str, features: Sequence[str] = FEATURES, encoding: str = CSV_ENCODING
+    spark: SparkSession, folder: str, features: Sequence[str] = FEATURES, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Inbox or holdout CSV files with the fixed feature schema and an optional ``Label`` column.
 
+    These files are written by flowsift and its tools in UTF-8 (the raw exports, read by
+    ``read_flow_csvs``, are Latin-1).
+
     Each file's header must name every feature exactly (any order); other columns are ignored; a
     header-only file contributes no rows. Returns (file_name, features..., label).
     """

@@ -75,10 +75,12 @@ def test_read_flow_table(spark, tmp_path):
     _write(folder / "one.csv", header + ",Label,extra\n" + ",".join(["1"] * 19) + ",BENIGN,zz\n")
     _write(folder / "two.csv", ",".join(FEATURES) + "\n" + ",".join(["2"] * 18) + ",inf\n")
     _write(folder / "empty.csv", ",".join(FEATURES) + "\n")
+    _write(folder / "three.csv", ",".join(FEATURES) + ",Label\n" + ",".join(["3"] * 19) + ",Web Attack – XSS\n")
     rows = {r["file_name"]: r for r in flowfiles.read_flow_table(spark, str(folder)).collect()}
     assert rows["one.csv"]["label"] == "BENIGN" and rows["one.csv"]["protocol"] == 1.0
     assert rows["two.csv"]["label"] is None and rows["two.csv"]["packet_len_mean"] == float("inf")
-    assert len(rows) == 2
+    assert rows["three.csv"]["label"] == "Web Attack – XSS"
+    assert len(rows) == 3
     bad = tmp_path / "bad"
     bad.mkdir()
     _write(bad / "x.csv", "protocol\n1\n")
