@@ -71,3 +71,14 @@ def test_training_learns_and_is_deterministic(spark):
     roots = {(t[0], t[1]) for t in a.trees if t[2] == 0}
     assert roots == {(r, k) for r in range(4) for k in range(3)}
     assert all(np.isfinite(t[8]) for t in a.trees if t[8] is not None)
+
+
+def test_one_partition_path_matches_shuffled_path(spark, monkeypatch):
+    df, _, _ = make_rows(spark, 900)
+    params = boosting.BoostParams(rounds=3, max_depth=4, max_bins=64)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 10_000_000)
+    whole = boosting.train(df, ["a", "b", "c", "d"], 3, params)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 200)
+    spread = boosting.train(df, ["a", "b", "c", "d"], 3, params)
+    assert whole.trees == spread.trees
+    assert whole.losses == spread.losses
