@@ -60,3 +60,28 @@ def test_packet_stream_and_counts(spark):
     assert len(counts) == 12
     flows_n = tables.flow_inbox(spark, d).count()
     assert sum(r["n"] for r in counts) == flows_n + det.count()
+
+
+def test_running_counts_survive_restart(spark, tmp_path):
+    from flowsift.schema import DISPLAY_LABELS
+
+    schema = "prediction string"
+    landing = str(tmp_path / "detections")
+    spark.createDataFrame([("BENIGN",), ("BENIGN",), ("Bot",)], schema).write.parquet(f"{landing}/a")
+    counts_root, ckpt = str(tmp_path / "counts"), str(tmp_path / "counts_ckpt")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(f"{landing}/*")
+        detect.start_running_counts([stream], counts_root, ckpt).awaitTermination()
+        return {r["label"]: r["n"] for r in detect.latest_counts(spark, counts_root).collect()}
+
+    first = run()
+    assert first["BENIGN"] == 2 and first["Bot"] == 1 and len(first) == len(DISPLAY_LABELS)
+    # A batch lands while the job is stopped; the restarted job adds it to the kept counts.
+    spark.createDataFrame([("Bot",), ("PortScan",), ("not a class",)], schema).write.parquet(f"{landing}/b")
+    second = run()
+    assert second["BENIGN"] == 2 and second["Bot"] == 2 and second["PortScan"] == 1
+    assert sum(second.values()) == 5
+    # Clearing all counts: a new checkpoint and counts folder start from zero.
+    fresh = detect.latest_counts(spark, str(tmp_path / "cleared"))
+    assert sum(r["n"] for r in fresh.collect()) == 0
