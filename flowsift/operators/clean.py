@@ -91,14 +91,25 @@ def strip_labels(df: DataFrame) -> DataFrame:
     return df.drop(LABEL, PREDICTION)
 
 
-def one_row_per_record(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """Keep one row per record id; rows sharing an id are copies of one delivered line."""
-    return df.dropDuplicates([key])
+def one_row_per_record(df: DataFrame) -> DataFrame:
+    """Keep one row per record id. Rows sharing a record id are copies of one delivered line, so
+    removing duplicate rows removes duplicate ids: a hash aggregation on the row, no sort, with
+    duplicates collapsed on the map side before the shuffle."""
+    return df.distinct()
 
 
-def clean_records(raw: DataFrame, allowed: Sequence[str] = DISPLAY_LABELS) -> DataFrame:
-    """Clean flow records: complete in every column, allowed label, one row per record id."""
-    return one_row_per_record(filter_labels(drop_incomplete(raw), allowed))
+def clean_records(
+    raw: DataFrame, allowed: Sequence[str] = DISPLAY_LABELS, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Clean flow records: complete in every column, allowed label, one row per record id.
+
+    ``columns`` (which should include ``record_id``) narrows the result before de-duplication,
+    so only those columns are shuffled; the completeness test still sees every column.
+    """
+    kept = filter_labels(drop_incomplete(raw), allowed)
+    if columns is not None:
+        kept = kept.select(*columns)
+    return one_row_per_record(kept)
 
 
 INCOMPLETE = "incomplete"

@@ -106,7 +106,7 @@ WHERE r.rank <= 20
 
 def evaluation_rows(spark: SparkSession, data_dir: str, model: CompiledModel) -> DataFrame:
     """Clean labelled flows with the bundle's prediction: record id, label, prediction, file, host."""
-    cleaned = clean_flows(spark, data_dir)
+    cleaned = clean_flows(spark, data_dir, ["record_id", LABEL, "source_file", "dst_ip", *FEATURES])
     return scoring.predict_labels(cleaned, model, keys=["record_id", LABEL, "source_file", "dst_ip"])
 
 

@@ -33,9 +33,9 @@ CLEAN_RECORDS_SQL = f"""clean AS (
 )"""
 
 
-def clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean flow records of a data folder."""
-    return clean.clean_records(tables.flow_records(spark, data_dir))
+def clean_flows(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Clean flow records of a data folder, optionally only ``columns`` of them."""
+    return clean.clean_records(tables.flow_records(spark, data_dir), columns=columns)
 
 
 def nullify_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def encode_with_vocabulary(df: DataFrame, vocab: DataFrame, label: str = LABEL,
 
 def prepare_labelled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training table: record id, 19 features, label and label id; written once."""
-    cleaned = clean_flows(spark, data_dir).select("record_id", *FEATURES, LABEL)
+    cleaned = clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL])
     run = new_run_dir(spark, "labelled")
     write_table(cleaned, f"{run}/clean")
     stored = spark.read.parquet(f"{run}/clean")
@@ -148,7 +148,7 @@ SELECT record_id, {", ".join(FEATURES)}, label, label_id FROM clean JOIN vocab U
 
 def fit_label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct clean labels in code-point order, numbered from 0."""
-    return aggregates.fit_label_vocabulary(clean_flows(spark, data_dir))
+    return aggregates.fit_label_vocabulary(clean_flows(spark, data_dir, ["record_id", LABEL]))
 
 
 FIT_LABEL_VOCABULARY_SQL = f"""
@@ -160,7 +160,7 @@ FROM (SELECT DISTINCT label FROM clean)
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows per label, largest first."""
-    return aggregates.label_distribution(clean_flows(spark, data_dir))
+    return aggregates.label_distribution(clean_flows(spark, data_dir, ["record_id", LABEL]))
 
 
 LABEL_DISTRIBUTION_SQL = f"""
@@ -173,7 +173,7 @@ FROM clean GROUP BY label
 
 def training_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training flows per class left after cleaning and the 20% per-label holdout."""
-    return aggregates.training_class_counts(clean_flows(spark, data_dir))
+    return aggregates.training_class_counts(clean_flows(spark, data_dir, ["record_id", LABEL]))
 
 
 TRAINING_CLASS_COUNTS_SQL = f"""
@@ -185,7 +185,7 @@ FROM clean GROUP BY label
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population standard deviation of each feature over all clean rows."""
-    return aggregates.fit_scaler(clean_flows(spark, data_dir))
+    return aggregates.fit_scaler(clean_flows(spark, data_dir, ["record_id", *FEATURES]))
 
 
 FIT_SCALER_SQL = f"""
@@ -204,7 +204,7 @@ FROM (
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with features as z-scores under the current bundle's scaler."""
     scaler = bundles.bundle_from_tables(spark, data_dir).scaler
-    return aggregates.standardize(clean_flows(spark, data_dir), scaler, keep=["record_id"])
+    return aggregates.standardize(clean_flows(spark, data_dir, ["record_id", *FEATURES]), scaler, keep=["record_id"])
 
 
 STANDARDIZE_SQL = f"""
@@ -218,7 +218,7 @@ FROM clean
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label id of every clean record under the current bundle's vocabulary."""
     vocab = bundles.bundle_from_tables(spark, data_dir).labels.select(F.col("class_id").alias("label_id"), LABEL)
-    return encode_with_vocabulary(clean_flows(spark, data_dir).select("record_id", LABEL), vocab)
+    return encode_with_vocabulary(clean_flows(spark, data_dir, ["record_id", LABEL]), vocab)
 
 
 ENCODE_LABELS_SQL = f"""
@@ -241,12 +241,12 @@ SELECT CAST(row_number() OVER (ORDER BY record_id) - 1 AS BIGINT) AS row_id, rec
 
 def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A seeded random permutation of the clean records: (record_id, position)."""
-    return sampling.shuffle_rows(clean_flows(spark, data_dir).select("record_id"), seed=seed)
+    return sampling.shuffle_rows(clean_flows(spark, data_dir, ["record_id"]), seed=seed)
 
 
 def stratified_holdout(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Exactly floor(20%) of each label's clean rows, chosen by a seeded hash."""
-    pool = clean_flows(spark, data_dir).select("record_id", LABEL)
+    pool = clean_flows(spark, data_dir, ["record_id", LABEL])
     return sampling.stratified_holdout(pool, Fraction(1, 5), seed=seed)
 
 
@@ -256,7 +256,7 @@ TAKE_PER_LABEL_QUOTAS = {lab: (100 if lab == "BENIGN" else 0 if lab == "DoS Hulk
 def take_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rows of each label by record id under per-label quotas (BENIGN 100, DoS Hulk 0,
     others 10)."""
-    picked = sampling.take_per_label(clean_flows(spark, data_dir).select("record_id", LABEL), TAKE_PER_LABEL_QUOTAS)
+    picked = sampling.take_per_label(clean_flows(spark, data_dir, ["record_id", LABEL]), TAKE_PER_LABEL_QUOTAS)
     return picked.select("position", F.col("rank").cast("int"), "record_id", LABEL)
 
 
@@ -274,7 +274,7 @@ REPLAY_QUOTA = 25
 def replay_batch(spark: SparkSession, data_dir: str, quota: int = REPLAY_QUOTA) -> DataFrame:
     """A replay selection: up to ``quota`` clean rows per label by record id, labels in display
     order, numbered 1.. as ``replay_pos``; features only."""
-    cleaned = clean_flows(spark, data_dir).select("record_id", LABEL, *FEATURES)
+    cleaned = clean_flows(spark, data_dir, ["record_id", LABEL, *FEATURES])
     picked = sampling.take_per_label(cleaned, {lab: quota for lab in DISPLAY_LABELS})
     # The selection holds at most 12 x quota rows; a global order over it is tiny.
     from pyspark.sql import Window
@@ -355,7 +355,7 @@ def holdout_leakage(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
     """
     from flowsift.operators.joins import value_key_columns
 
-    cleaned = clean_flows(spark, data_dir).select("record_id", *FEATURES, LABEL)
+    cleaned = clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL])
     held_ids = sampling.stratified_holdout(cleaned.select("record_id", LABEL), Fraction(1, 5), seed=seed)
     holdout = cleaned.join(held_ids.select("record_id"), "record_id", "left_semi")
     pool = cleaned.join(held_ids.select("record_id"), "record_id", "left_anti")

@@ -32,7 +32,7 @@ def split_clean_flows(spark: SparkSession, data_dir: str, run: str, seed: int =
     the holdout's features and label as a new version below ``run/holdout``. Returns the stored
     clean table joined to its split.
     """
-    write_table(clean_flows(spark, data_dir).select("record_id", *FEATURES, LABEL), f"{run}/clean")
+    write_table(clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL]), f"{run}/clean")
     stored = spark.read.parquet(f"{run}/clean")
     keys = stored.select("record_id", LABEL)
     holdout = sampling.stratified_holdout(keys, Fraction(1, 5), seed=seed)
@@ -48,14 +48,14 @@ def split_clean_flows(spark: SparkSession, data_dir: str, run: str, seed: int =
 
 def labelled_clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean rows with label ids in code-point order, and that vocabulary."""
-    cleaned = clean_flows(spark, data_dir).select("record_id", *FEATURES, LABEL)
+    cleaned = clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL])
     vocab = aggregates.fit_label_vocabulary(cleaned)
     return encode_with_vocabulary(cleaned, vocab), vocab
 
 
 def feature_bin_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 255 quantile cuts per feature over the clean rows."""
-    return boosting.feature_bin_cuts(clean_flows(spark, data_dir), FEATURES)
+    return boosting.feature_bin_cuts(clean_flows(spark, data_dir, ["record_id", *FEATURES]), FEATURES)
 
 
 def first_round_root_splits(spark: SparkSession, data_dir: str) -> DataFrame:
