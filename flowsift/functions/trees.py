@@ -1,11 +1,11 @@
 """Tree-ensemble evaluation: as Spark expressions for small models, as NumPy over Arrow for large ones.
 
 A bundle is loaded once on the driver, like any fitted model, after checking that its node count is
-bounded. Small ensembles (the deployed bundles have a few thousand nodes) compile into nested
-``CASE WHEN`` expressions that run inside whole-stage code generation. A freshly trained ensemble
-(100 rounds x 12 classes x up to 127 nodes) is too large for generated code; it is evaluated by
-``mapInArrow`` with the node arrays broadcast once per executor, walking all trees level by level
-over whole Arrow batches.
+bounded. Small ensembles (up to a few hundred nodes) compile into nested ``CASE WHEN`` expressions
+that run inside whole-stage code generation. Larger ones (the deployed bundles have 578 and 1,804
+nodes; a trained ensemble of 100 rounds x 12 classes has up to 152,400) would overwhelm the code
+generator, so they are evaluated by ``mapInArrow`` with the node arrays broadcast once per
+executor, walking all trees level by level over whole Arrow batches.
 
 Semantics: z = (x - mean) / scale; a null, NaN or infinite z is missing and follows the node's
 default branch; otherwise z < threshold goes left. A class margin is the sum of its trees' leaves,
