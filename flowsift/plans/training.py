@@ -143,3 +143,48 @@ def evaluate_retrained_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "retrain")
     out = retrain(spark, data_dir, run)
     return evaluate_holdout_folder(spark, f"{run}/holdout", out["model"])
+
+
+def _root_split_sql() -> str:
+    from flowsift.plans.flows import CLEAN_RECORDS_SQL
+
+    feature_rows = ", ".join(f"({i}, '{f}')" for i, f in enumerate(FEATURES))
+    score = "(sign({g}) * greatest(abs({g}) - 0.1, 0.0)) * (sign({g}) * greatest(abs({g}) - 0.1, 0.0)) / ({h} + 1.0)"
+
+    def s(g: str, h: str) -> str:
+        return score.format(g=g, h=h)
+
+    return f"""WITH {CLEAN_RECORDS_SQL},
+vocab AS (SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS class_id FROM (SELECT DISTINCT label FROM clean)),
+k AS (SELECT count(*) AS n_classes FROM vocab),
+fi AS (SELECT * FROM (VALUES {feature_rows}) t(feature_idx, feature)),
+long AS (SELECT fi.feature_idx, u.x, v.class_id
+         FROM (UNPIVOT (SELECT record_id, label, {", ".join(FEATURES)} FROM clean) ON {", ".join(FEATURES)} INTO NAME feature VALUE x) u
+         JOIN fi USING (feature) JOIN vocab v USING (label)),
+vals AS (SELECT feature_idx, x, count(*) AS n FROM long GROUP BY feature_idx, x),
+cls AS (SELECT feature_idx, x, class_id, count(*) AS c FROM long GROUP BY feature_idx, x, class_id),
+grid AS (SELECT vals.feature_idx, vals.x, vals.n, vocab.class_id, coalesce(cls.c, 0) AS c
+         FROM vals CROSS JOIN vocab LEFT JOIN cls USING (feature_idx, x, class_id)),
+cum AS (SELECT *,
+          sum(n) OVER (PARTITION BY feature_idx, class_id ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_left,
+          sum(c) OVER (PARTITION BY feature_idx, class_id ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS c_left,
+          sum(n) OVER (PARTITION BY feature_idx, class_id) AS n_all,
+          sum(c) OVER (PARTITION BY feature_idx, class_id) AS c_all
+        FROM grid),
+terms AS (SELECT feature_idx, x, class_id,
+            (1.0 / n_classes) * coalesce(n_left, 0) - coalesce(c_left, 0) AS gl,
+            greatest(2.0 * (1.0 / n_classes) * (1.0 - 1.0 / n_classes), 1e-16) * coalesce(n_left, 0) AS hl,
+            (1.0 / n_classes) * n_all - c_all AS gt,
+            greatest(2.0 * (1.0 / n_classes) * (1.0 - 1.0 / n_classes), 1e-16) * n_all AS ht
+          FROM cum, k),
+gains AS (SELECT feature_idx, x, class_id,
+            {s("gl", "hl")} + {s("gt - gl", "ht - hl")} - {s("gt", "ht")} AS gain
+          FROM terms),
+best AS (SELECT class_id, feature_idx, x, gain,
+           row_number() OVER (PARTITION BY class_id ORDER BY gain DESC, feature_idx, x) AS r
+         FROM gains WHERE gain > 0)
+SELECT v.label, CAST(b.feature_idx AS INTEGER) AS feature_idx, b.x AS cut, coalesce(b.gain, 0.0) AS gain
+FROM vocab v LEFT JOIN (SELECT * FROM best WHERE r = 1) b USING (class_id)"""
+
+
+FIRST_ROUND_ROOT_SPLITS_SQL = _root_split_sql()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duck, normalize
-from flowsift.plans import evaluation, flows, packets, streams
+from flowsift.plans import evaluation, flows, packets, streams, training
 
 CASES = {
     "training_class_counts": (flows.training_class_counts, flows.TRAINING_CLASS_COUNTS_SQL),
@@ -55,6 +55,7 @@ CASES = {
     "read_packet_stream": (streams.read_packet_stream, streams.READ_PACKET_STREAM_SQL),
     "detect_flow_stream": (streams.detect_flow_stream, streams.DETECT_FLOW_STREAM_SQL),
     "running_detection_counts": (streams.running_detection_counts, streams.RUNNING_DETECTION_COUNTS_SQL),
+    "first_round_root_splits": (training.first_round_root_splits, training.FIRST_ROUND_ROOT_SPLITS_SQL),
 }
 
 

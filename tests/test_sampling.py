@@ -105,3 +105,23 @@ def test_shuffle_replay_batch_is_a_renumbered_permutation(spark):
     shuffled = flows.shuffle_replay_batch(spark, d).collect()
     assert sorted(r["seq"] for r in shuffled) == list(range(1, len(batch) + 1))
     assert sorted(tuple(r)[1:] for r in shuffled) == batch
+
+
+def test_holdout_leakage_brute_force(spark):
+    from conftest import data_dir
+    from flowsift.plans import flows
+    from flowsift.schema import FEATURES
+
+    d = data_dir("sf0.01")
+    clean = {r["record_id"]: tuple(r[c] for c in (*FEATURES, "label")) for r in flows.clean_flows(spark, d, ["record_id", *FEATURES, "label"]).collect()}
+    held = {r["record_id"] for r in flows.stratified_holdout(spark, d).collect()}
+    keys = {clean[i] for i in held}
+    expected: dict[str, list[int]] = {}
+    for rid, key in clean.items():
+        if rid in held:
+            continue
+        tally = expected.setdefault(key[-1], [0, 0])
+        tally[0] += 1
+        tally[1] += key in keys
+    got = {r["label"]: [r["pool_rows"], r["leaked_rows"]] for r in flows.holdout_leakage(spark, d).collect()}
+    assert got == expected
