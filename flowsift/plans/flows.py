@@ -353,17 +353,16 @@ def holdout_leakage(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 
     The holdout's distinct value keys are joined to the pool; each pool row is counted once.
     """
-    from flowsift.operators.joins import value_key_columns
+    from flowsift.operators.joins import flag_matches, value_key_columns
 
     cleaned = clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL])
     held_ids = sampling.stratified_holdout(cleaned.select("record_id", LABEL), Fraction(1, 5), seed=seed)
     holdout = cleaned.join(held_ids.select("record_id"), "record_id", "left_semi")
     pool = cleaned.join(held_ids.select("record_id"), "record_id", "left_anti")
-    keys = value_key_columns()
-    marked = pool.join(holdout.select(*keys).distinct().withColumn("_leak", F.lit(True)), keys, "left")
+    marked = flag_matches(pool, holdout, value_key_columns(), "_leak")
     return marked.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("pool_rows"),
-        F.count(F.col("_leak")).alias("leaked_rows"),
+        F.count(F.when(F.col("_leak"), 1)).alias("leaked_rows"),
     )
 
 

@@ -125,3 +125,20 @@ def test_init_inbox(spark, tmp_path):
     assert not flowfiles.init_inbox(spark, inbox)
     back = spark.read.parquet(inbox)
     assert back.count() == 0 and back.columns == list(FEATURES)
+
+
+def test_value_purge_with_hot_keys(spark):
+    from flowsift.operators import joins
+
+    # Key (1.0, "a") holds most rows and is treated as hot with a low threshold.
+    raw = spark.createDataFrame(
+        [(i, 1.0, "a") for i in range(50)] + [(100 + i, float(i), "b") for i in range(10)] + [(200, None, "a")],
+        "record_id long, x double, label string",
+    )
+    holdout = spark.createDataFrame([(1.0, "a"), (3.0, "b"), (7.0, "c")], "x double, label string")
+    plain = sorted(r["record_id"] for r in raw.join(holdout.distinct(), ["x", "label"], "left_anti").collect())
+    skewed = sorted(r["record_id"] for r in joins.exclude_by_value(raw, holdout, ["x", "label"], hot_min_rows=5).collect())
+    assert skewed == plain == sorted([100 + i for i in range(10) if i != 3] + [200])
+    flags = {r["record_id"]: r["m"] for r in joins.flag_matches(raw, holdout, ["x", "label"], "m", hot_min_rows=5).collect()}
+    assert flags[0] and flags[103] and not flags[104] and not flags[200]
+    assert len(flags) == raw.count()
