@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m flowsift", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function inside flowsift.plans, e.g. flows.training_class_counts")
     parser.add_argument("data_dir", help="folder holding flow_records.parquet, packet_frames.parquet, ...")

@@ -23,6 +23,7 @@ def packet_protocol(ip_proto: str = "ip_proto") -> Column:
 
 
 def packet_length(frame_len: str = "frame_len") -> Column:
+    """The whole frame length as a double."""
     return F.col(frame_len).cast("double")
 
 

@@ -25,7 +25,7 @@ from flowsift.functions.values import finite_or_null
 from flowsift.schema import FEATURES
 from flowsift.sources.bundle import Bundle
 
-MAX_MODEL_NODES = 20_000_000  # driver-side bound on a bundle's node table
+MAX_MODEL_NODES = 1_000_000  # bound on a bundle's node table: about 60 MB of broadcast node arrays
 EXPRESSION_NODE_LIMIT = 256  # above this, evaluate with NumPy over Arrow batches (generated code stays small)
 
 

@@ -15,6 +15,7 @@ _FLOATING = (T.DoubleType, T.FloatType)
 
 
 def is_floating(dtype: T.DataType) -> bool:
+    """Whether a column type can hold NaN and infinities."""
     return isinstance(dtype, _FLOATING)
 
 

@@ -81,6 +81,7 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 20) -> Dat
 
 
 def feature_importance_of(b: bundles.Bundle, top: int = 20) -> DataFrame:
+    """Features of a bundle ranked by the number of splits that use them, top ``top``."""
     counts = b.trees.where(F.col("feature_idx").isNotNull()).groupBy("feature_idx").agg(
         F.count(F.lit(1)).alias("n_splits")
     )
@@ -179,6 +180,7 @@ def evaluate_holdout_folder(
 # (k, class_id, margin) for every class of the vocabulary, ``predicted`` the winning class (largest
 # margin, lowest class id on ties) and its label.
 def walk_sql(bundle: str) -> str:
+    """SQL common table expressions that score ``inp`` with the trees of bundle ``bundle``."""
     return f"""
 s AS (SELECT * FROM bundle_scaler WHERE bundle_id = {bundle}),
 t AS (SELECT * FROM bundle_trees WHERE bundle_id = {bundle}),

@@ -14,6 +14,7 @@ from flowsift.sources import tables
 
 
 def decoded_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured frame with its decoded fields appended."""
     return decode(tables.packet_frames(spark, data_dir))
 
 
@@ -27,10 +28,12 @@ def _decodable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packet_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Protocol feature of every decodable packet."""
     return _decodable(spark, data_dir).select("packet_id", pf.packet_protocol().alias("protocol"))
 
 
 def packet_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frame length copied into the four length features of every decodable packet."""
     length = pf.packet_length()
     return _decodable(spark, data_dir).select(
         "packet_id",
@@ -42,12 +45,14 @@ def packet_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tcp_flag_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SYN, ACK, PSH and RST indicators of every decodable packet."""
     return _decodable(spark, data_dir).select(
         "packet_id", *[pf.tcp_flag(mask).alias(name) for name, mask in pf.TCP_FLAG_BITS.items()]
     )
 
 
 def packet_header_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward header length (IPv4 header to frame end) of every decodable packet."""
     return _decodable(spark, data_dir).select("packet_id", pf.packet_header_length().alias("fwd_header_len"))
 
 

@@ -37,6 +37,7 @@ def read_packet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_flow_detection(spark: SparkSession, data_dir: str, run: str) -> str:
+    """Score the inbox as a stream until all its files are processed; returns the sink folder."""
     model = current_model(spark, data_dir)
     inbox = detect.read_inbox_stream(spark, data_dir, glob="flow_inbox.parquet")
     out = f"{run}/flow_detections"
@@ -45,6 +46,7 @@ def run_flow_detection(spark: SparkSession, data_dir: str, run: str) -> str:
 
 
 def run_packet_detection(spark: SparkSession, data_dir: str, run: str) -> str:
+    """Score landed frames as a stream until all files are processed; returns the sink folder."""
     model = current_model(spark, data_dir)
     frames = detect.read_packet_stream(spark, data_dir, glob="packet_frames.parquet")
     out = f"{run}/packet_detections"

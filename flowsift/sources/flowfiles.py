@@ -216,6 +216,7 @@ def write_holdout(df: DataFrame, root: str, features: Sequence[str] = FEATURES)
 
 
 def current_holdout_folder(spark: SparkSession, root: str) -> str:
+    """The newest complete holdout version below ``root``."""
     versions = _versions(spark, root)
     if not versions:
         raise ValueError(f"no holdout written below {root}")

@@ -16,12 +16,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled flow exports."""
     return read_table(spark, data_dir, "flow_records")
 
 
 def packet_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured frames."""
     return read_table(spark, data_dir, "packet_frames")
 
 
 def flow_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox of flows queued for scoring."""
     return read_table(spark, data_dir, "flow_inbox")
