@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.sources.tables import read_table
+from flowsift.sources.fs import hadoop_path
 
 LABEL_COLUMNS = ("class_id", "label")
 SCALER_COLUMNS = ("feature_idx", "feature", "mean", "scale")
@@ -90,15 +91,9 @@ def bundle_from_tables(spark: SparkSession, data_dir: str, bundle_id: int | None
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def list_versions(spark: SparkSession, root: str) -> list[int]:
     """Bundle versions saved below ``root``, oldest first."""
-    fs, jpath = _fs(spark, root)
+    fs, jpath = hadoop_path(spark, root)
     if not fs.exists(jpath):
         return []
     versions = []
@@ -118,9 +113,9 @@ def save_bundle(bundle: Bundle, root: str, metadata: dict | None = None) -> int:
     version is never overwritten. A ``_COMPLETE`` marker, written last, makes the version visible.
     """
     spark = bundle.labels.sparkSession
-    fs, _ = _fs(spark, root)
+    fs, _ = hadoop_path(spark, root)
     version = (list_versions(spark, root) or [0])[-1] + 1
-    while fs.exists(_fs(spark, f"{root.rstrip('/')}/version={version}")[1]):
+    while fs.exists(hadoop_path(spark, f"{root.rstrip('/')}/version={version}")[1]):
         version += 1
     folder = f"{root.rstrip('/')}/version={version}"
     bundle.labels.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/labels")
@@ -135,7 +130,7 @@ def save_bundle(bundle: Bundle, root: str, metadata: dict | None = None) -> int:
     spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "metadata string").coalesce(1).write.mode(
         "errorifexists"
     ).text(f"{folder}/metadata")
-    out = fs.create(_fs(spark, f"{folder}/_COMPLETE")[1], False)
+    out = fs.create(hadoop_path(spark, f"{folder}/_COMPLETE")[1], False)
     out.close()
     return version
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from flowsift.operators.clean import normalize_headers, strip_labels
 from flowsift.schema import FEATURES, LABEL, PREDICTION, RAW_FLOW_SCHEMA
+from flowsift.sources.fs import hadoop_path
 
 CSV_ENCODING = "ISO-8859-1"
 
@@ -32,15 +33,9 @@ def write_table(df: DataFrame, path: str) -> None:
 # ------------------------------------------------------------------ file system helpers
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     """``*.csv`` files directly in ``folder`` (no sub-folders), in name order."""
-    fs, jpath = _fs(spark, folder)
+    fs, jpath = hadoop_path(spark, folder)
     out = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
@@ -52,7 +47,7 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
 def read_header(spark: SparkSession, path: str, encoding: str = CSV_ENCODING) -> list[str] | None:
     """The parsed header line of a CSV file, or None for an empty file."""
     jvm = spark.sparkContext._jvm
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), encoding))
     try:
         line = reader.readLine()
@@ -185,7 +180,7 @@ def read_flow_table(
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    fs, jpath = _fs(spark, root)
+    fs, jpath = hadoop_path(spark, root)
     if not fs.exists(jpath):
         return []
     out = []
@@ -205,8 +200,8 @@ def write_holdout(df: DataFrame, root: str, features: Sequence[str] = FEATURES)
     """
     spark = df.sparkSession
     version = (_versions(spark, root) or [0])[-1] + 1
-    fs, _ = _fs(spark, root)
-    while fs.exists(_fs(spark, f"{root.rstrip('/')}/version={version}")[1]):
+    fs, _ = hadoop_path(spark, root)
+    while fs.exists(hadoop_path(spark, f"{root.rstrip('/')}/version={version}")[1]):
         version += 1
     folder = f"{root.rstrip('/')}/version={version}"
     df.select(*[F.col(f).cast("double") for f in features], F.col(LABEL).alias("Label")).write.mode(
@@ -283,7 +278,7 @@ def init_inbox(spark: SparkSession, inbox: str, features: Sequence[str] = FEATUR
     Streams that read the inbox start from a new checkpoint; lines already in an existing inbox
     are never removed. Returns whether the inbox was created.
     """
-    fs, jpath = _fs(spark, inbox)
+    fs, jpath = hadoop_path(spark, inbox)
     if fs.exists(jpath):
         return False
     schema = T.StructType([T.StructField(f, T.DoubleType(), True) for f in features])

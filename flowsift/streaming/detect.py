@@ -22,7 +22,7 @@ from flowsift.operators import packets as packet_ops
 from flowsift.operators.aggregates import display_label_table
 from flowsift.operators.scoring import score_flows
 from flowsift.schema import DISPLAY_LABELS, INBOX_SCHEMA, PACKET_SCHEMA, PREDICTION
-from flowsift.sources.flowfiles import _fs
+from flowsift.sources.fs import hadoop_path
 
 
 def read_file_stream(
@@ -145,7 +145,7 @@ def start_running_counts(
     def write_snapshot(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         folder = _epoch_folder(counts_root, epoch_id)
-        fs, jpath = _fs(spark, folder)
+        fs, jpath = hadoop_path(spark, folder)
         if fs.exists(jpath):
             return
         per_label = batch.select(F.col(PREDICTION).alias("label"), F.col("count").alias("_n"))
@@ -161,7 +161,7 @@ def start_running_counts(
 
 def latest_counts(spark: SparkSession, counts_root: str, labels: Sequence[str] = DISPLAY_LABELS) -> DataFrame:
     """The newest running-count snapshot; 12 zero rows before the first micro-batch."""
-    fs, jpath = _fs(spark, counts_root)
+    fs, jpath = hadoop_path(spark, counts_root)
     folders = []
     if fs.exists(jpath):
         folders = sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.getPath().getName().startswith("epoch="))
