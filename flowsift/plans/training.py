@@ -47,9 +47,10 @@ def split_clean_flows(spark: SparkSession, data_dir: str, run: str, seed: int =
 
 
 def labelled_clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean rows with label ids in code-point order, and that vocabulary."""
+    """Clean rows with label ids in code-point order, and that vocabulary (one row per class)."""
     cleaned = clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL])
-    vocab = aggregates.fit_label_vocabulary(cleaned)
+    vocab_rows = _vocab_table(aggregates.fit_label_vocabulary(cleaned))
+    vocab = spark.createDataFrame(vocab_rows, "label_id int, label string")
     return encode_with_vocabulary(cleaned, vocab), vocab
 
 
@@ -61,7 +62,7 @@ def feature_bin_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_round_root_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best first-round root split per class from exact gradient sums over all clean rows."""
     rows, vocab = labelled_clean(spark, data_dir)
-    k = vocab.count()
+    k = len(vocab.collect())
     best = boosting.first_round_root_splits(rows, FEATURES, k)
     return best.join(vocab.withColumnRenamed("label_id", "class_id"), "class_id").select(
         LABEL, "feature_idx", "cut", "gain"
