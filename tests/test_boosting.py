@@ -82,3 +82,23 @@ def test_one_partition_path_matches_shuffled_path(spark, monkeypatch):
     spread = boosting.train(df, ["a", "b", "c", "d"], 3, params)
     assert whole.trees == spread.trees
     assert whole.losses == spread.losses
+
+
+def test_feature_bin_cuts_on_flows(spark):
+    from conftest import data_dir
+    from flowsift.plans import flows, training
+    from flowsift.schema import FEATURES
+
+    d = data_dir("sf0.01")
+    values = np.array([[r[f] for f in FEATURES] for r in flows.clean_flows(spark, d, ["record_id", *FEATURES]).collect()])
+    cuts = training.feature_bin_cuts(spark, d).collect()
+    qs = np.arange(1, 256) / 256
+    for i in range(len(FEATURES)):
+        col = np.sort(values[:, i])
+        cs = np.array(sorted(r["cut"] for r in cuts if r["feature_idx"] == i))
+        assert 0 < len(cs) <= 255 and np.all(np.diff(cs) > 0)
+        assert set(cs) <= set(col)
+        below = np.searchsorted(col, cs, side="left") / col.size
+        upto = np.searchsorted(col, cs, side="right") / col.size
+        ok = (below[None, :] <= qs[:, None] + 0.01) & (upto[None, :] >= qs[:, None] - 0.01)
+        assert ok.any(axis=1).all() and ok.any(axis=0).all()
