@@ -7,6 +7,7 @@ runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ CLEAN_RECORDS_SQL = f"""clean AS (
 )"""
 
 
-def clean_flows(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+def clean_flows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean flow records of a data folder, optionally only ``columns`` of them."""
     return clean.clean_records(tables.flow_records(spark, data_dir), columns=columns)
 
