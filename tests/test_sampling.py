@@ -125,3 +125,16 @@ def test_holdout_leakage_brute_force(spark):
         tally[1] += key in keys
     got = {r["label"]: [r["pool_rows"], r["leaked_rows"]] for r in flows.holdout_leakage(spark, d).collect()}
     assert got == expected
+
+
+def test_lowest_per_group_matches_a_full_ranking(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = labelled(spark, {"A": 3000, "B": 40, "C": 7}).withColumn("_h", sampling.seeded_hash(9, "t"))
+    quotas = spark.createDataFrame([("A", 1234), ("B", 40), ("C", 0)], "label string, quota bigint")
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("_h", "record_id"))
+    expected = {r[0] for r in df.withColumn("r", rank).join(quotas, "label").where("r <= quota").select("record_id").collect()}
+    for bits in (2, 8, 16):
+        got = {r[0] for r in sampling.lowest_per_group(df, quotas, bucket_bits=bits).select("record_id").collect()}
+        assert got == expected
