@@ -32,7 +32,8 @@ def finite_or_null(c: Column) -> Column:
 def is_present(c: Column, dtype: T.DataType) -> Column:
     """True when a value is neither null nor, for a floating column, NaN or infinite."""
     if is_floating(dtype):
-        return F.coalesce(is_finite(c), F.lit(False))
+        # The explicit null test is a predicate Parquet can evaluate from row-group statistics.
+        return c.isNotNull() & F.coalesce(is_finite(c), F.lit(False))
     return c.isNotNull()
 
 

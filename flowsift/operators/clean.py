@@ -68,8 +68,11 @@ def label_allowed(allowed: Sequence[str] = DISPLAY_LABELS, label_col: str = LABE
 
 
 def filter_labels(df: DataFrame, allowed: Sequence[str] = DISPLAY_LABELS, label_col: str = LABEL) -> DataFrame:
-    """Keep rows whose label is one of ``allowed``, case, white space and Unicode included."""
-    return df.where(label_allowed(allowed, label_col))
+    """Keep rows whose label is one of ``allowed``, case, white space and Unicode included.
+
+    A plain ``IN`` list (a null label is not kept) reaches the Parquet reader as a pushed filter.
+    """
+    return df.where(F.col(label_col).isin(list(allowed)))
 
 
 def select_features(df: DataFrame, with_label: bool = True, features: Sequence[str] = FEATURES) -> DataFrame:
