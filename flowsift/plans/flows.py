@@ -7,14 +7,17 @@ runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsift.operators import aggregates, clean, sampling
 from flowsift.operators.ids import with_global_position
+from flowsift.operators.joins import flag_matches, value_key_columns
+from flowsift.operators.setops import append_batches as ordered_union
 from flowsift.schema import DISPLAY_LABELS, FEATURES, LABEL
 from flowsift.session import new_run_dir
 from flowsift.sources import bundle as bundles
@@ -278,8 +281,6 @@ def replay_batch(spark: SparkSession, data_dir: str, quota: int = REPLAY_QUOTA)
     cleaned = clean_flows(spark, data_dir, ["record_id", LABEL, *FEATURES])
     picked = sampling.take_per_label(cleaned, {lab: quota for lab in DISPLAY_LABELS})
     # The selection holds at most 12 x quota rows; a global order over it is tiny.
-    from pyspark.sql import Window
-
     pos = F.row_number().over(Window.orderBy("position", "rank")).cast("bigint")
     return picked.select(pos.alias("replay_pos"), *FEATURES)
 
@@ -307,11 +308,8 @@ def shuffle_replay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     The caller gives no seed: one is drawn on the driver for this call, and the order is a hash of
     it, so a recomputed partition (after a lost executor) keeps the same order within the run.
     """
-    import secrets
-
-    from pyspark.sql import Window
-
-    batch = replay_batch(spark, data_dir).withColumn("_r", sampling.seeded_hash(secrets.randbits(62), "replay", "replay_pos"))
+    seed = secrets.randbits(62)
+    batch = replay_batch(spark, data_dir).withColumn("_r", sampling.seeded_hash(seed, "replay", "replay_pos"))
     # The batch holds at most 12 x quota rows, so one ordering window over it stays small.
     order = Window.orderBy("_r", "replay_pos")
     return batch.select(F.row_number().over(order).cast("bigint").alias("seq"), "replay_pos", *FEATURES)
@@ -332,8 +330,6 @@ def assign_splits(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
 
 def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox lines as one ordered union of batches: batch_no, seq, entry_id, features."""
-    from flowsift.operators.setops import append_batches as ordered_union
-
     inbox = tables.flow_inbox(spark, data_dir)
     return ordered_union(inbox, batch_col="batch_file", order_col="entry_id").select(
         "batch_no", "seq", "entry_id", *FEATURES
@@ -354,8 +350,6 @@ def holdout_leakage(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 
     The holdout's distinct value keys are joined to the pool; each pool row is counted once.
     """
-    from flowsift.operators.joins import flag_matches, value_key_columns
-
     cleaned = clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL])
     held_ids = sampling.stratified_holdout(cleaned.select("record_id", LABEL), Fraction(1, 5), seed=seed)
     holdout = cleaned.join(held_ids.select("record_id"), "record_id", "left_semi")
