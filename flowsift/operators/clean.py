@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.values import all_present, finite_or_null, is_floating
-from flowsift.schema import DISPLAY_LABELS, FEATURES, LABEL, PREDICTION
+from flowsift.schema import CSV_FEATURE_NAMES, DISPLAY_LABELS, DISPLAY_NAMES, FEATURES, LABEL, PREDICTION
 
 
 def normalize_headers(names: Sequence[str]) -> list[str]:
@@ -174,8 +174,6 @@ def rename_features(df: DataFrame, naming: str = "display", as_strings: bool = F
     ``as_strings`` every renamed feature becomes a string and a feature the table lacks is added
     as an empty string, as a display grid shows it.
     """
-    from flowsift.schema import CSV_FEATURE_NAMES, DISPLAY_NAMES
-
     names = {
         "columns": list(FEATURES),
         "csv": list(CSV_FEATURE_NAMES),

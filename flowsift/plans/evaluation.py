@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.trees import CompiledModel, compile_bundle
 from flowsift.operators import aggregates, metrics, scoring
-from flowsift.plans.flows import CLEAN_RECORDS_SQL, clean_flows
+from flowsift.plans.flows import CLEAN_RECORDS_SQL, clean_flows, encode_with_vocabulary
 from flowsift.schema import DISPLAY_LABELS, FEATURES, LABEL, PREDICTION
 from flowsift.session import new_run_dir
 from flowsift.sources import bundle as bundles
 from flowsift.sources import tables
+from flowsift.sources.flowfiles import read_holdout
 
 
 def current_model(spark: SparkSession, data_dir: str, bundle_id: int | None = None) -> CompiledModel:
@@ -163,9 +164,6 @@ def evaluate_holdout_folder(
 ) -> DataFrame:
     """Re-read the current holdout, encode its labels (an unseen label fails the job), score it
     and report per-class metrics marked with ``split``."""
-    from flowsift.plans.flows import encode_with_vocabulary
-    from flowsift.sources.flowfiles import read_holdout
-
     holdout = read_holdout(spark, holdout_root)
     vocab = spark.createDataFrame(list(zip(model.class_ids, model.labels)), "label_id int, label string")
     encoded = encode_with_vocabulary(holdout, vocab)

@@ -9,7 +9,7 @@ from flowsift.functions import packets as pf
 from flowsift.functions.frames import decode_frames as decode
 from flowsift.operators import packets as ops
 from flowsift.operators import scoring
-from flowsift.plans.evaluation import current_model
+from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, current_model, walk_sql
 from flowsift.sources import tables
 
 
@@ -178,7 +178,7 @@ SELECT iface, count(*) AS n_packets, count(*) FILTER (WHERE NOT decode_ok) AS n_
        count(*) FILTER (WHERE frame_is_null) AS n_null_frame
 FROM decoded GROUP BY iface"""
 
-_PACKET_FEATURES_SELECT = """
+PACKET_FEATURES_SELECT = """
     coalesce(ip_proto, 0)::DOUBLE AS protocol, 0.0::DOUBLE AS flow_duration, 1.0::DOUBLE AS fwd_packets, 0.0::DOUBLE AS bwd_packets,
     frame_len::DOUBLE AS fwd_len_max, frame_len::DOUBLE AS fwd_len_min, frame_len::DOUBLE AS fwd_len_mean,
     0.0::DOUBLE AS bwd_len_max, 0.0::DOUBLE AS bwd_len_min, 0.0::DOUBLE AS bwd_len_mean, 0.0::DOUBLE AS bytes_per_s, 0.0::DOUBLE AS packets_per_s,
@@ -190,7 +190,7 @@ _PACKET_FEATURES_SELECT = """
     frame_len::DOUBLE AS packet_len_mean"""
 
 PACKET_FEATURES_SQL = f"""WITH {DECODED_FRAMES_CTE}
-SELECT packet_id, {_PACKET_FEATURES_SELECT} FROM decoded WHERE decode_ok"""
+SELECT packet_id, {PACKET_FEATURES_SELECT} FROM decoded WHERE decode_ok"""
 
 PACKET_PROTOCOL_SQL = f"""WITH {DECODED_FRAMES_CTE}
 SELECT packet_id, coalesce(ip_proto, 0)::DOUBLE AS protocol FROM decoded WHERE decode_ok"""
@@ -213,10 +213,8 @@ FROM decoded WHERE decode_ok"""
 
 
 def _scored_packets_sql(where: str) -> str:
-    from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, walk_sql
-
     return f"""WITH RECURSIVE {DECODED_FRAMES_CTE},
-feat AS (SELECT packet_id, iface, {_PACKET_FEATURES_SELECT} FROM decoded WHERE decode_ok AND {where}),
+feat AS (SELECT packet_id, iface, {PACKET_FEATURES_SELECT} FROM decoded WHERE decode_ok AND {where}),
 inp AS (SELECT DISTINCT packet_id AS k, {", ".join(FEATURE_NAMES)} FROM feat), {walk_sql(CURRENT_BUNDLE_SQL)}"""
 
 
@@ -226,7 +224,7 @@ FEATURE_NAMES = (
     "psh_count", "rst_count", "fwd_header_len", "bwd_header_len", "packet_len_mean",
 )
 
-_IFACE_ALLOWED_SQL = " AND ".join(
+IFACE_ALLOWED_SQL = " AND ".join(
     [f"NOT starts_with(iface, '{p}')" for p in ops.EXCLUDED_IFACE_PREFIXES]
     + [f"NOT contains(iface, '{k}')" for k in ops.EXCLUDED_IFACE_KEYWORDS]
 )
@@ -234,10 +232,10 @@ _IFACE_ALLOWED_SQL = " AND ".join(
 SCORE_PACKETS_SQL = _scored_packets_sql("true") + """
 SELECT feat.packet_id, feat.iface, p.prediction FROM feat JOIN predicted p ON p.k = feat.packet_id"""
 
-DETECT_PACKET_STREAM_SQL = _scored_packets_sql(_IFACE_ALLOWED_SQL) + f"""
+DETECT_PACKET_STREAM_SQL = _scored_packets_sql(IFACE_ALLOWED_SQL) + f"""
 SELECT feat.packet_id, feat.iface, p.prediction, {", ".join("feat." + f for f in FEATURE_NAMES)}
 FROM feat JOIN predicted p ON p.k = feat.packet_id"""
 
-PACKET_DETECTIONS_PER_INTERFACE_SQL = _scored_packets_sql(_IFACE_ALLOWED_SQL) + """
+PACKET_DETECTIONS_PER_INTERFACE_SQL = _scored_packets_sql(IFACE_ALLOWED_SQL) + """
 SELECT feat.iface, p.prediction, count(*) AS n FROM feat JOIN predicted p ON p.k = feat.packet_id
 GROUP BY feat.iface, p.prediction"""

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.plans.evaluation import current_model
-from flowsift.schema import FEATURES, PREDICTION
+from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, current_model, walk_sql
+from flowsift.plans.packets import DECODED_FRAMES_CTE, IFACE_ALLOWED_SQL, PACKET_FEATURES_SELECT
+from flowsift.schema import DISPLAY_LABELS, FEATURES, PREDICTION
 from flowsift.session import new_run_dir
 from flowsift.streaming import detect
 
@@ -84,8 +85,6 @@ def running_detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flow_detections_sql() -> str:
-    from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, walk_sql
-
     return f"""WITH RECURSIVE inp AS (SELECT entry_id AS k, {", ".join(FEATURES)} FROM flow_inbox),
 {walk_sql(CURRENT_BUNDLE_SQL)}"""
 
@@ -98,13 +97,9 @@ FROM flow_inbox i JOIN predicted p ON p.k = i.entry_id"""
 
 
 def _running_counts_sql() -> str:
-    from flowsift.plans.packets import DECODED_FRAMES_CTE, _IFACE_ALLOWED_SQL, _PACKET_FEATURES_SELECT
-    from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, walk_sql
-    from flowsift.schema import DISPLAY_LABELS
-
     positions = ", ".join(f"({i}, '{lab}')" for i, lab in enumerate(DISPLAY_LABELS))
     return f"""WITH RECURSIVE {DECODED_FRAMES_CTE},
-feat AS (SELECT packet_id, {_PACKET_FEATURES_SELECT} FROM decoded WHERE decode_ok AND {_IFACE_ALLOWED_SQL}),
+feat AS (SELECT packet_id, {PACKET_FEATURES_SELECT} FROM decoded WHERE decode_ok AND {IFACE_ALLOWED_SQL}),
 inp AS (SELECT 'p' || CAST(packet_id AS VARCHAR) AS k, {", ".join(FEATURES)} FROM (SELECT DISTINCT * FROM feat)
         UNION ALL SELECT 'f' || CAST(entry_id AS VARCHAR), {", ".join(FEATURES)} FROM flow_inbox),
 {walk_sql(CURRENT_BUNDLE_SQL)},

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from flowsift.functions.trees import compile_bundle
 from flowsift.operators import aggregates, boosting, metrics, sampling, scoring
 from flowsift.operators.joins import exclude_by_value, value_key_columns
-from flowsift.plans.flows import clean_flows, encode_with_vocabulary
+from flowsift.plans.evaluation import evaluate_holdout_folder, feature_importance_of
+from flowsift.plans.flows import CLEAN_RECORDS_SQL, clean_flows, encode_with_vocabulary
 from flowsift.schema import FEATURES, LABEL
 from flowsift.session import new_run_dir
 from flowsift.sources import bundle as bundles
@@ -123,8 +124,6 @@ def retrain(spark: SparkSession, data_dir: str, run: str, params: boosting.Boost
     scored = spark.read.parquet(f"{run}/validation_predictions")
     write_table(metrics.classification_report(scored, model.labels), f"{run}/validation_report")
     write_table(metrics.confusion_matrix(scored, model.labels), f"{run}/confusion_matrix")
-    from flowsift.plans.evaluation import feature_importance_of
-
     write_table(feature_importance_of(bundle), f"{run}/feature_importance")
     return {"run": run, "version": version, "model": model}
 
@@ -139,16 +138,12 @@ def retrain_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_retrained_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain, then score the written holdout with the new bundle: per-class holdout metrics."""
-    from flowsift.plans.evaluation import evaluate_holdout_folder
-
     run = new_run_dir(spark, "retrain")
     out = retrain(spark, data_dir, run)
     return evaluate_holdout_folder(spark, f"{run}/holdout", out["model"])
 
 
 def _root_split_sql() -> str:
-    from flowsift.plans.flows import CLEAN_RECORDS_SQL
-
     feature_rows = ", ".join(f"({i}, '{f}')" for i, f in enumerate(FEATURES))
     score = "(sign({g}) * greatest(abs({g}) - 0.1, 0.0)) * (sign({g}) * greatest(abs({g}) - 0.1, 0.0)) / ({h} + 1.0)"
 
