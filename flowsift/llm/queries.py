@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm import decontaminate, exact_dedup, packing, quality, simhash_dedup
+from flowsift.llm import decontaminate, exact_dedup, main_text, packing, quality, simhash_dedup, url_filter, warc
+from flowsift.session import new_run_dir
 from flowsift.sources.tables import read_table
 
 
@@ -40,3 +41,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in sequences of at most 2,048 tokens."""
     return packing.pack(read_table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    text = main_text.extract_text(read_table(spark, data_dir, "pages"))
+    return text.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+# Sites and language sections that a crawl of the example domains takes or leaves.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict for every page URL."""
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("page.page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: payload size and digest, record type."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    records = warc.read_archives(spark, path, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
