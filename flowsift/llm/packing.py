@@ -2,7 +2,7 @@
 
 Attention makes a document of n tokens cost about ``n + n^2 / context`` (linear plus quadratic), so
 sequences of equal length can differ widely in cost. Each task tokenizes its documents and packs
-them block by block: the blocks's documents go, longest first, each to the cheapest sequence that
+them block by block: the block's documents go, longest first, each to the cheapest sequence that
 still has room for all of it. A document that fits nowhere whole is cut at the end of the roomiest
 sequence and its rest is placed in the same way. The block's tokens fill whole sequences; what is
 left over fills sequences whose lengths are powers of two, which need no padding either.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,39 +23,74 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 CONTEXT = 2048
 END_ID = 1
 BLOCK_TOKENS = 1 << 21
-CACHED_WORDS = 400_000
+CACHED_PIECES = 400_000
+# The split pattern of the word-end vocabulary, and the same pieces within lower-cased Latin-1.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PIECE = re.compile(
+    r"'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^\t-\r \x85\xa0a-zªµºß-öø-ÿ0-9²³¹¼½¾]+"
+)
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
 
 
-class WordEncoder:
-    """Token ids as little-endian 32-bit numbers, for vocabularies that never join across blanks.
+class PieceEncoder:
+    """Token ids of texts as little-endian 32-bit numbers, each text closed by ``end_id``.
 
-    Words repeat, so each one is encoded once and remembered; the memory is emptied when full.
+    A vocabulary whose tokens mark word ends never joins the pieces that ``SPLIT`` makes, and pieces
+    repeat: each is encoded once and remembered, in a memory that is emptied when full. Texts with
+    characters beyond Latin-1 or control strings, and other vocabularies, are encoded as they stand.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int = END_ID):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.uint32(end_id).astype("<u4").tobytes()
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
+        self.splits = SPLIT in str(self.tokenizer.pre_tokenizer)
+        self.pieces = Tokenizer.from_str(tokenizer_json)  # takes pieces that are split and lower-cased already
+        self.pieces.normalizer = normalizers.Sequence([])
+        self.pieces.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(1 + max(vocabulary.values()), bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn(self, pieces: list[str]) -> None:
+        coded = np.array(self.pieces.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.closes[coded]) + 1)).tolist()
+        packed = coded.tobytes()
+        self.known.update((p, packed[a:b]) for p, a, b in zip(pieces, [0, *ends[:-1]], ends, strict=True))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
         known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        if len(known) + len(new) > CACHED_WORDS:
+        if len(known) > CACHED_PIECES:
             known.clear()
-            known[""] = b""
-            new = list({w for words in split for w in words if w})
-        for word, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) + self.end for words in split]
+        plain = [self.splits and "<|" not in t and _latin(t) for t in texts]
+        split = [PIECE.findall(t.lower()) if p else [] for t, p in zip(texts, plain, strict=True)]
+        if new := list(set().union(*split).difference(known)):
+            self._learn(new)
+        return [
+            (b"".join(map(known.__getitem__, pieces)) if p else np.array(self._ids(t), "<u4").tobytes()) + self.end
+            for t, p, pieces in zip(texts, plain, split, strict=True)
+        ]
+
+
+def _latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 def sequence_lengths(tokens: int, context: int = CONTEXT) -> list[int]:
@@ -110,10 +146,10 @@ def pack(
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-        encoder, ids, coded, size = WordEncoder(vocabulary.value, end_id), [], [], 0
+        encoder, ids, coded, size = PieceEncoder(vocabulary.value, end_id), [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
                 new = encoder.encode([t or "" for t in part.column(1).to_pylist()])
                 ids += part.column(0).to_pylist()
                 coded += new
