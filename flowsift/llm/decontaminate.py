@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from flowsift.llm.common import shipped
 
-WORD = re.compile(r"[^\W_]+")
+# ASCII punctuation and control characters part words.
+PARTS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 HALF = 32
 RANK = 128
 COSINE = 0.3
@@ -35,12 +36,12 @@ RAREST = 8  # ... unless they are among an item's rarest
 MAX_ITEMS = 50_000
 
 
-def words_of(text: str | None) -> list[str]:
-    """The lower-cased words of a text, without punctuation."""
-    return WORD.findall((text or "").lower())
+def words_of(text: str | None) -> list[bytes]:
+    """The lower-cased words of a text in UTF-8, without ASCII punctuation."""
+    return (text or "").lower().encode().translate(PARTS).split()
 
 
-def common_subsequence(masks: dict[str, int], size: int, words: Sequence[str]) -> int:
+def common_subsequence(masks: dict[bytes, int], size: int, words: Sequence[bytes]) -> int:
     """Length of the longest common subsequence of an item, given as bit masks by word, and ``words``."""
     full = (1 << size) - 1
     open_ = full
@@ -51,9 +52,9 @@ def common_subsequence(masks: dict[str, int], size: int, words: Sequence[str]) -
     return size - open_.bit_count()
 
 
-def bit_masks(words: Sequence[str]) -> dict[str, int]:
+def bit_masks(words: Sequence[bytes]) -> dict[bytes, int]:
     """For each word the positions it has in ``words``, as bits."""
-    masks: dict[str, int] = {}
+    masks: dict[bytes, int] = {}
     for i, word in enumerate(words):
         masks[word] = masks.get(word, 0) | 1 << i
     return masks
@@ -62,15 +63,15 @@ def bit_masks(words: Sequence[str]) -> dict[str, int]:
 class Retriever:
     """Candidate search and checks for one benchmark; lives in the tasks."""
 
-    def __init__(self, items: Sequence[tuple[object, list[str], list[str]]]):
+    def __init__(self, items: Sequence[tuple[object, list[bytes], list[bytes]]]):
         self.items = items
         self.masks = [bit_masks(words) for _, words, _ in items]
-        self.terms: dict[str, int] = {w: i for i, w in enumerate(sorted({w for _, words, _ in items for w in words}))}
+        self.terms: dict[bytes, int] = {w: i for i, w in enumerate(sorted({w for _, words, _ in items for w in words}))}
         self.idf = np.zeros(0)
         self.basis = np.zeros((0, 0), np.float32)
         self.latent = np.zeros((0, 0), np.float32)
 
-    def weigh(self, frequency: dict[str, int], documents: int) -> None:
+    def weigh(self, frequency: dict[bytes, int], documents: int) -> None:
         """Choose the informative words and their weights from corpus-wide document frequencies."""
         keep = set()
         for _, words, _ in self.items:
@@ -79,19 +80,19 @@ class Retriever:
         self.terms = {w: i for i, w in enumerate(sorted(keep))}
         self.idf = np.array([np.log((1 + documents) / (1 + frequency.get(w, 0))) + 0.1 for w in self.terms], np.float32)
 
-    def hits(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def hits(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Positions and term numbers of the informative words in a text."""
-        found = np.fromiter((self.terms.get(w, -1) for w in words), np.int32, len(words))
-        at = np.flatnonzero(found >= 0)
-        return at, found[at]
+        terms = self.terms
+        at = [i for i, word in enumerate(words) if word in terms]
+        return np.array(at, np.int64), np.array([terms[words[i]] for i in at], np.int64)
 
-    def halves(self, texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def halves(self, texts: Sequence[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Half passages that hold informative words: their text, their number in it, and for all
         their words the term and the half passage (as a row number)."""
         parts = [self.hits(t) for t in texts]
         text = np.repeat(np.arange(len(texts)), [len(a) for a, _ in parts])
         half = np.concatenate([a for a, _ in parts] or [np.zeros(0, np.int64)]) // HALF
-        term = np.concatenate([t for _, t in parts] or [np.zeros(0, np.int32)])
+        term = np.concatenate([t for _, t in parts] or [np.zeros(0, np.int64)])
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (half[1:] != half[:-1])
         return text[new], half[new], term, np.cumsum(new) - 1
@@ -112,7 +113,7 @@ class Retriever:
         latent = vectors @ self.basis
         self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
-    def matches(self, texts: Sequence[list[str]]) -> list[dict[int, tuple[float, bool]]]:
+    def matches(self, texts: Sequence[list[bytes]]) -> list[dict[int, tuple[float, bool]]]:
         """For each text the items that it contains: item number to (share covered, answer found)."""
         out: list[dict[int, tuple[float, bool]]] = [{} for _ in texts]
         text, half, term, row = self.halves(texts)
@@ -165,10 +166,11 @@ def build_retriever(docs: DataFrame, benchmark: DataFrame, text: str = "text", i
             total += batch.num_rows
             for t in batch.column(0):
                 seen.update(wanted.value.intersection(words_of(t.as_py())))
-        yield pa.RecordBatch.from_arrays([pa.array(["", *seen]), pa.array([total, *seen.values()], pa.int64())], ["w", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([b"", *seen], pa.binary()), pa.array([total, *seen.values()], pa.int64())], ["w", "n"])
 
-    found = {r["w"]: r["n"] for r in texts.mapInArrow(count, "w string, n bigint").groupBy("w").agg(F.sum("n").alias("n")).collect()}
-    model.weigh(found, found.pop("", 0))
+    found = {bytes(r["w"]): r["n"] for r in texts.mapInArrow(count, "w binary, n bigint").groupBy("w").agg(F.sum("n").alias("n")).collect()}
+    documents = found.pop(b"", 0)
+    model.weigh(found, documents)
     rank = min(RANK, len(model.terms))
     start = np.random.default_rng(7).standard_normal((len(model.terms), rank)).astype(np.float32)
     shared = shipped(docs, (model, start))
