@@ -13,7 +13,8 @@ picked by a hash of their id. Scoring reads every document whole, in one pass wi
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from flowsift.llm.common import saved, shipped
 
-LABELLED = 12_000
+LABELLED = 8_000
 UNLABELLED = 4_000
 VOCABULARY = 4_000
 ROUNDS = 3
@@ -59,12 +60,12 @@ class Logistic:
         self.at = {name: i for i, name in enumerate(names)}
         self.weights = np.zeros(len(self.at) + 1)
 
-    def _matrix(self, rows: Sequence[set[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def _matrix(self, rows: Sequence[Iterable[str]]) -> tuple[np.ndarray, np.ndarray]:
         hits = [[self.at[f] for f in self.at.keys() & r] for r in rows]
         row = np.repeat(np.arange(len(rows)), [len(h) for h in hits])
         return row, np.array([i for h in hits for i in h], np.int64)
 
-    def fit(self, rows: Sequence[set[str]], target: Sequence[float], steps: int = 300, decay: float = 1e-4) -> Logistic:
+    def fit(self, rows: Sequence[Iterable[str]], target: Sequence[float], steps: int = 300, decay: float = 1e-4) -> Logistic:
         row, col = self._matrix(rows)
         y, w = np.asarray(target, float), np.zeros_like(self.weights)
         m, v = np.zeros_like(w), np.zeros_like(w)
@@ -77,7 +78,7 @@ class Logistic:
         self.weights = w
         return self
 
-    def margins(self, rows: Sequence[set[str]]) -> np.ndarray:
+    def margins(self, rows: Sequence[Iterable[str]]) -> np.ndarray:
         row, col = self._matrix(rows)
         return np.clip(np.bincount(row, self.weights[col], len(rows)) + self.weights[-1], -30, 30)
 
@@ -103,14 +104,14 @@ class CoTrained:
     def __init__(self, content: Logistic, metadata: Logistic, mix: np.ndarray):
         self.content, self.metadata, self.mix = content, metadata, mix
 
-    def scores(self, content: Sequence[set[str]], metadata: Sequence[set[str]]) -> np.ndarray:
+    def scores(self, content: Sequence[Iterable[str]], metadata: Sequence[Iterable[str]]) -> np.ndarray:
         """Per document: margin by content, margin by metadata, combined probability of being clean."""
         a, b = self.content.margins(content), self.metadata.margins(metadata)
         return np.column_stack([a, b, _probability(np.column_stack([a, b, np.ones(len(a))]) @ self.mix)])
 
 
 def co_train(
-    content: list[set[str]], metadata: list[set[str]], target: np.ndarray, words: Sequence[str], rounds: int = ROUNDS
+    content: Sequence[Iterable[str]], metadata: Sequence[Iterable[str]], target: np.ndarray, words: Sequence[str], rounds: int = ROUNDS
 ) -> CoTrained:
     """Fit on documents whose ``target`` is 1 (clean), 0 (to reject) or NaN (unlabelled).
 
@@ -179,11 +180,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text: str, metadata:
     words = [r["word"] for r in top.select("word").collect()]
     chosen = F.broadcast(picked.sparkSession.createDataFrame([(words,)], "words array<string>"))
     small = picked.join(chosen).select("id", "target", F.array_intersect("content", "words").alias("content"), "about")
-    got = sorted(small.collect(), key=lambda r: r["id"])
-    target = np.array([np.nan if r["target"] is None else r["target"] for r in got])
+    # Feature names repeat in thousands of documents; intern() keeps one copy of each.
+    got = [
+        (r["id"], r["target"], tuple(map(sys.intern, r["content"])), tuple(map(sys.intern, r["about"])))
+        for r in small.toLocalIterator()
+    ]
+    got.sort(key=lambda r: r[0])
+    target = np.array([np.nan if r[1] is None else r[1] for r in got])
     if len(set(target[~np.isnan(target)][::4])) < 2:
         return None
-    return co_train([set(r["content"]) for r in got], [set(r["about"]) for r in got], target, words)
+    return co_train([r[2] for r in got], [r[3] for r in got], target, words)
 
 
 def _scorer(columns: Sequence[str], text: str, metadata: Sequence[str]):
