@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm import decontaminate, exact_dedup, main_text, packing, quality, simhash_dedup, url_filter, warc
+from flowsift.llm import (
+    decontaminate,
+    exact_dedup,
+    main_text,
+    packing,
+    quality,
+    repeat_removal,
+    simhash_dedup,
+    url_filter,
+    warc,
+)
 from flowsift.session import new_run_dir
 from flowsift.sources.tables import read_table
 
@@ -65,3 +75,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
     records = warc.read_archives(spark, path, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the long strings that occur more than once."""
+    left = repeat_removal.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
