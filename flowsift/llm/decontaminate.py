@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from flowsift.llm.common import shipped
 
@@ -213,6 +214,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """
     kinds = f"id {docs.schema[id_col].dataType.simpleString()}, item {benchmark.schema[item_id].dataType.simpleString()}"
     schema = f"{kinds}, covered double, answered boolean"
+    item_type = to_arrow_type(benchmark.schema[item_id].dataType)
     model = build_retriever(docs, benchmark, text, item_id, **options)
     if model is None:
         return docs.sparkSession.createDataFrame([], schema)
@@ -226,7 +228,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                 rows = [(i, fitted.items[k][0], *v) for i, hits in enumerate(found) for k, v in hits.items()]
                 if rows:
                     at, item, share, answered = zip(*rows, strict=True)
-                    columns = [part.column(0).take(pa.array(at)), pa.array(item), pa.array(share), pa.array(answered)]
+                    columns = [part.column(0).take(pa.array(at)), pa.array(item, item_type), pa.array(share), pa.array(answered)]
                     yield pa.RecordBatch.from_arrays(columns, ["id", "item", "covered", "answered"])
 
     return docs.select(id_col, F.col(text).cast("string")).mapInArrow(run, schema)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.llm.common import saved, shipped
+from flowsift.llm.common import saved, shipped, slices
 
 LABELLED = 8_000
 UNLABELLED = 4_000
@@ -158,7 +158,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text: str, metadata:
     sample = known.union(share.select("id", F.lit(None).cast("double")))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [sorted(content_features(t or "")) for t in batch.column(1).to_pylist()]
             about = [sorted(metadata_features(metadata, [r[m] for m in metadata])) for r in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -223,7 +223,7 @@ def score_quality(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared()
-        for batch in batches:
+        for batch in slices(batches):
             s = score(fitted, batch)
             columns = [batch.column(0), *(pa.array(s[:, i]) for i in range(3)), pa.array(s[:, 2] >= KEEP_FROM)]
             yield pa.RecordBatch.from_arrays(columns, [id_col, "content_margin", "metadata_margin", "score", "kept"])
@@ -246,7 +246,7 @@ def drop_poor_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared()
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array(score(fitted, batch)[:, 2] >= KEEP_FROM))
 
     return docs.mapInArrow(run, docs.schema)
