@@ -138,3 +138,14 @@ def test_lowest_per_group_matches_a_full_ranking(spark):
     for bits in (2, 8, 16):
         got = {r[0] for r in sampling.lowest_per_group(df, quotas, bucket_bits=bits).select("record_id").collect()}
         assert got == expected
+
+
+def test_large_quota_ranks_over_many_tasks(spark):
+    """No plan step gathers a label in one task: ranks come from a range sort."""
+    df = spark.range(12_000).selectExpr("id AS record_id", "if(id % 10 = 0, 'Bot', 'BENIGN') AS label")
+    out = sampling.take_per_label(df, {"BENIGN": 5_000, "Bot": 5_000})
+    assert "Window [row_number" not in out._jdf.queryExecution().toString()
+    rows = out.collect()
+    got = {lab: sorted((r["rank"], r["record_id"]) for r in rows if r["label"] == lab) for lab in ("BENIGN", "Bot")}
+    assert [r for r, _ in got["BENIGN"]] == list(range(1, 5_001)) and len(got["Bot"]) == 1_200
+    assert [i for _, i in got["BENIGN"]] == [i for i in range(12_000) if i % 10][:5_000]
