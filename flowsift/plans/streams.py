@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder, run to completion with an ``availableNow`` trigger.
 
-Each job reads its table straight from the data folder as a file stream (a glob picks the table's
-file), writes to a fresh folder below the session's checkpoint root, and returns what the sink
+Each job reads its table straight from the data folder as a file stream (a table is one file or a
+folder of files), writes to a fresh folder below the session's checkpoint root, and returns what the sink
 holds once every available file has been processed. Long-running deployments call the
 ``flowsift.streaming.detect`` starters with a processing-time trigger instead.
 """
@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 
 from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, current_model, walk_sql
 from flowsift.plans.packets import DECODED_FRAMES_CTE, IFACE_ALLOWED_SQL, PACKET_FEATURES_SELECT
-from flowsift.schema import DISPLAY_LABELS, FEATURES, PREDICTION
+from flowsift.schema import DISPLAY_LABELS, FEATURES, PACKET_SCHEMA, PREDICTION
 from flowsift.session import new_run_dir
+from flowsift.sources.tables import table_path
 from flowsift.streaming import detect
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A path that a file stream takes for a table of one file as well as for a folder of files.
+
+    A stream source wants a folder or a pattern; this pattern fits the table's own name only.
+    """
+    return f"{table_path(data_dir, name)[:-1]}[t]"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -27,20 +36,20 @@ def _run(query) -> None:
 def read_packet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed packet frames read as a stream, every row once; returns the landed copy."""
     run = new_run_dir(spark, "packet-landing")
-    frames = detect.read_packet_stream(spark, data_dir, max_files_per_trigger=1, glob="packet_frames.parquet")
+    frames = detect.read_packet_stream(spark, table_glob(data_dir, "packet_frames"), max_files_per_trigger=1)
     _run(
         frames.writeStream.format("parquet")
         .option("checkpointLocation", f"{run}/checkpoint")
         .trigger(availableNow=True)
         .start(f"{run}/frames")
     )
-    return spark.read.parquet(f"{run}/frames")
+    return spark.read.schema(PACKET_SCHEMA).parquet(f"{run}/frames")
 
 
 def run_flow_detection(spark: SparkSession, data_dir: str, run: str) -> str:
     """Score the inbox as a stream until all its files are processed; returns the sink folder."""
     model = current_model(spark, data_dir)
-    inbox = detect.read_inbox_stream(spark, data_dir, glob="flow_inbox.parquet")
+    inbox = detect.read_inbox_stream(spark, table_glob(data_dir, "flow_inbox"))
     out = f"{run}/flow_detections"
     _run(detect.start_flow_detection(inbox, model, out, f"{run}/flow_checkpoint"))
     return out
@@ -49,22 +58,27 @@ def run_flow_detection(spark: SparkSession, data_dir: str, run: str) -> str:
 def run_packet_detection(spark: SparkSession, data_dir: str, run: str) -> str:
     """Score landed frames as a stream until all files are processed; returns the sink folder."""
     model = current_model(spark, data_dir)
-    frames = detect.read_packet_stream(spark, data_dir, glob="packet_frames.parquet")
+    frames = detect.read_packet_stream(spark, table_glob(data_dir, "packet_frames"))
     out = f"{run}/packet_detections"
     _run(detect.start_packet_detection(frames, model, out, f"{run}/packet_checkpoint"))
     return out
 
 
+def read_detections(spark: SparkSession, path: str, keys: str) -> DataFrame:
+    """Detections with their key columns; a sink that no row has reached yet is an empty table."""
+    return spark.read.schema(f"{keys}, {PREDICTION} string, " + ", ".join(f"{f} double" for f in FEATURES)).parquet(path)
+
+
 def detect_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox scored as a stream: entry_id, prediction, the 19 features as sent."""
     out = run_flow_detection(spark, data_dir, new_run_dir(spark, "flow-stream"))
-    return spark.read.parquet(out).select("entry_id", PREDICTION, *FEATURES)
+    return read_detections(spark, out, "entry_id bigint")
 
 
 def detect_packet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed frames scored as a stream: packet_id, iface, prediction, the 19 features."""
     out = run_packet_detection(spark, data_dir, new_run_dir(spark, "packet-stream"))
-    return spark.read.parquet(out).select("packet_id", "iface", PREDICTION, *FEATURES)
+    return read_detections(spark, out, "packet_id bigint, iface string")
 
 
 def packet_detections_per_interface(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +92,7 @@ def running_detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     flow_out = run_flow_detection(spark, data_dir, run)
     packet_out = run_packet_detection(spark, data_dir, run)
     streams = [
-        spark.readStream.schema(spark.read.parquet(path).schema).parquet(path) for path in (flow_out, packet_out)
+        spark.readStream.schema(f"{PREDICTION} string").parquet(path) for path in (flow_out, packet_out)
     ]
     _run(detect.start_running_counts(streams, f"{run}/counts", f"{run}/counts_checkpoint"))
     return detect.latest_counts(spark, f"{run}/counts")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from flowsift.operators.clean import normalize_headers, strip_labels
 from flowsift.schema import FEATURES, LABEL, PREDICTION, RAW_FLOW_SCHEMA
-from flowsift.sources.fs import hadoop_path
+from flowsift.sources.fs import hadoop_path, publish
 
 CSV_ENCODING = "ISO-8859-1"
 
@@ -153,17 +153,17 @@ def read_flow_table(
     groups = _files_by_header(spark, list_csv_files(spark, folder), encoding)
     parts = []
     for header, files in groups.items():
-        names = normalize_headers(list(header))
+        # Names must match as written; the scan knows the columns by their normalized names.
+        names = dict(reversed(list(zip(header, normalize_headers(list(header)), strict=True))))
         missing = [f for f in features if f not in names]
         if missing:
             raise ValueError(f"{files[0]}: header lacks feature columns {missing}")
         raw = _scan_group(spark, files, header, encoding)
-        label_name = next((n for n in ("Label", LABEL) if n in names), None)
-        label = F.col(f"`{label_name}`") if label_name else F.lit(None).cast("string")
+        label = F.col(f"`{names['Label']}`") if "Label" in names else F.lit(None).cast("string")
         parts.append(
             raw.select(
                 F.col("_file").alias("file_name"),
-                *[parse_double(F.col(f"`{f}`")).alias(f) for f in features],
+                *[parse_double(F.col(f"`{names[f]}`")).alias(f) for f in features],
                 F.when(label != "", label).alias(LABEL),
             )
         )
@@ -253,9 +253,15 @@ def append_to_inbox(
     return True
 
 
-def write_detections(scored: DataFrame, path: str, keys: Sequence[str] = (), features: Sequence[str] = FEATURES) -> None:
-    """Append detections: keys, prediction first among the values, then the unscaled features."""
-    scored.select(*keys, PREDICTION, *features).write.mode("append").parquet(path)
+def write_detections(
+    scored: DataFrame, path: str, batch_id: int, keys: Sequence[str] = (), features: Sequence[str] = FEATURES
+) -> bool:
+    """Append the detections of one micro-batch: keys, prediction, then the unscaled features.
+
+    A batch that is written already, by an attempt that was thought to have failed, is left as it is.
+    Returns whether rows were added.
+    """
+    return publish(scored.select(*keys, PREDICTION, *features), path, f"batch={batch_id}")
 
 
 def write_residual_corpus(residual: DataFrame, folder: str) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -12,7 +14,13 @@ def hadoop_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists."""
-    fs, jpath = hadoop_path(spark, path)
-    return bool(fs.exists(jpath))
+def publish(df: DataFrame, root: str, name: str) -> bool:
+    """Write ``df`` as the Parquet folder ``root/name`` exactly once, also when a job is retried.
+
+    Every call computes ``df`` and writes it to a hidden folder of its own, which then takes the name in
+    one step. Returns false, and changes nothing, if the name is taken already.
+    """
+    attempt, final = f"{root.rstrip('/')}/_attempts/{uuid.uuid4().hex}", f"{root.rstrip('/')}/{name}"
+    df.write.parquet(attempt)
+    fs, target = hadoop_path(df.sparkSession, final)
+    return not fs.exists(target) and bool(fs.rename(hadoop_path(df.sparkSession, attempt)[1], target))

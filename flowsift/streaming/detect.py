@@ -9,6 +9,7 @@ restart. No state is kept per packet or per flow; the only state is the running
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from flowsift.operators import packets as packet_ops
 from flowsift.operators.aggregates import display_label_table
 from flowsift.operators.scoring import score_flows
 from flowsift.schema import DISPLAY_LABELS, INBOX_SCHEMA, PACKET_SCHEMA, PREDICTION
-from flowsift.sources.fs import hadoop_path
+from flowsift.sources.fs import hadoop_path, publish
 
 
 def read_file_stream(
@@ -31,29 +32,22 @@ def read_file_stream(
     schema,
     fmt: str = "parquet",
     max_files_per_trigger: int = 64,
-    glob: str | None = None,
 ) -> DataFrame:
     """A file-stream source with a fixed schema and a bound on files per micro-batch."""
     reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.load(path)
 
 
-def read_packet_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int = 64, glob: str | None = None
-) -> DataFrame:
+def read_packet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Landed packet frames as an unbounded stream; null frames pass through."""
-    return read_file_stream(spark, path, PACKET_SCHEMA, "parquet", max_files_per_trigger, glob)
+    return read_file_stream(spark, path, PACKET_SCHEMA, "parquet", max_files_per_trigger)
 
 
-def read_inbox_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int = 64, glob: str | None = None
-) -> DataFrame:
+def read_inbox_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Inbox lines as a stream with the fixed schema; any label column is ignored."""
-    return read_file_stream(spark, path, INBOX_SCHEMA, "parquet", max_files_per_trigger, glob).drop("label")
+    return read_file_stream(spark, path, INBOX_SCHEMA, "parquet", max_files_per_trigger).drop("label")
 
 
 def _start(df: DataFrame, out: str, checkpoint: str, available_now: bool, interval: str, name: str | None) -> StreamingQuery:
@@ -117,10 +111,6 @@ def start_packet_detection(
 # ---------------------------------------------------------------- running counts
 
 
-def _epoch_folder(root: str, epoch: int) -> str:
-    return f"{root.rstrip('/')}/epoch={epoch:012d}"
-
-
 def start_running_counts(
     detections: Sequence[DataFrame],
     counts_root: str,
@@ -133,8 +123,8 @@ def start_running_counts(
 
     The per-class counts are streaming state in ``checkpoint`` (at most one row per class), so they
     survive stop and restart. Every micro-batch writes a zero-filled snapshot, one row per label,
-    into its own folder below ``counts_root``; a retried batch finds its folder and writes nothing.
-    Clearing all counts is starting with a new checkpoint and counts folder.
+    into its own folder below ``counts_root``. A batch retried after a crash is computed again, which
+    its state needs, and leaves the snapshot that exists. ``clear_counts`` restarts every count.
     """
     union = detections[0].select(PREDICTION)
     for d in detections[1:]:
@@ -144,28 +134,40 @@ def start_running_counts(
 
     def write_snapshot(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        folder = _epoch_folder(counts_root, epoch_id)
-        fs, jpath = hadoop_path(spark, folder)
-        if fs.exists(jpath):
-            return
         per_label = batch.select(F.col(PREDICTION).alias("label"), F.col("count").alias("_n"))
         snapshot = display_label_table(spark, label_list).join(per_label, "label", "left").select(
             "position", "label", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n")
         )
-        snapshot.coalesce(1).write.mode("errorifexists").parquet(folder)
+        publish(snapshot.coalesce(1), counts_root, f"epoch={epoch_id:012d}")
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_snapshot)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
+COUNTS = "position int, label string, n bigint"
+
+
+def _newest(spark: SparkSession, root: str, kind: str, labels: Sequence[str]) -> DataFrame:
+    fs, jpath = hadoop_path(spark, root)
+    found = [s.getPath() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    folders = sorted(p.toString() for p in found if p.getName().startswith(f"{kind}="))
+    if folders:
+        return spark.read.schema(COUNTS).parquet(folders[-1])
+    return spark.createDataFrame([(i, lab, 0) for i, lab in enumerate(labels)], COUNTS)
+
+
 def latest_counts(spark: SparkSession, counts_root: str, labels: Sequence[str] = DISPLAY_LABELS) -> DataFrame:
-    """The newest running-count snapshot; 12 zero rows before the first micro-batch."""
-    fs, jpath = hadoop_path(spark, counts_root)
-    folders = []
-    if fs.exists(jpath):
-        folders = sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.getPath().getName().startswith("epoch="))
-    if not folders:
-        return spark.createDataFrame([(i, lab, 0) for i, lab in enumerate(labels)], "position int, label string, n bigint")
-    return spark.read.parquet(folders[-1])
+    """Detections per label since the last ``clear_counts``, by the newest snapshot; 12 rows, zero
+    before the first micro-batch."""
+    cleared = _newest(spark, counts_root, "cleared", labels).select("label", F.col("n").alias("_before"))
+    counts = _newest(spark, counts_root, "epoch", labels).join(F.broadcast(cleared), "label", "left")
+    return counts.select("position", "label", (F.col("n") - F.coalesce("_before", F.lit(0))).alias("n"))
+
 
+def clear_counts(spark: SparkSession, counts_root: str, labels: Sequence[str] = DISPLAY_LABELS) -> None:
+    """Restart every running count from zero, while the counting stream runs or is stopped.
+
+    The totals so far are kept beside the snapshots and subtracted from all later ones.
+    """
+    publish(_newest(spark, counts_root, "epoch", labels), counts_root, f"cleared={time.time_ns():020d}")

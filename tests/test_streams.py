@@ -82,6 +82,37 @@ def test_running_counts_survive_restart(spark, tmp_path):
     second = run()
     assert second["BENIGN"] == 2 and second["Bot"] == 2 and second["PortScan"] == 1
     assert sum(second.values()) == 5
-    # Clearing all counts: a new checkpoint and counts folder start from zero.
-    fresh = detect.latest_counts(spark, str(tmp_path / "cleared"))
-    assert sum(r["n"] for r in fresh.collect()) == 0
+    # Clearing restarts every count, and only later detections show.
+    detect.clear_counts(spark, counts_root)
+    assert sum(r["n"] for r in detect.latest_counts(spark, counts_root).collect()) == 0
+    spark.createDataFrame([("Bot",)], schema).write.parquet(f"{landing}/c")
+    assert {k: v for k, v in run().items() if v} == {"Bot": 1}
+
+
+def test_running_counts_recover_from_a_crash_after_the_snapshot(spark, tmp_path):
+    """The snapshot of the last batch is there but its commit is not, as after a crash in between."""
+    landing, counts_root, ckpt = (str(tmp_path / n) for n in ("detections", "counts", "counts_ckpt"))
+
+    def run():
+        stream = spark.readStream.schema("prediction string").parquet(f"{landing}/*")
+        detect.start_running_counts([stream], counts_root, ckpt).awaitTermination()
+        return {r["label"]: r["n"] for r in detect.latest_counts(spark, counts_root).collect() if r["n"]}
+
+    spark.createDataFrame([("BENIGN",), ("Bot",)], "prediction string").write.parquet(f"{landing}/a")
+    assert run() == {"BENIGN": 1, "Bot": 1}
+    for name in ("0", ".0.crc"):
+        (tmp_path / "counts_ckpt" / "commits" / name).unlink(missing_ok=True)
+    spark.createDataFrame([("Bot",)], "prediction string").write.parquet(f"{landing}/b")
+    assert run() == {"BENIGN": 1, "Bot": 2}
+
+
+def test_streams_read_folder_tables(spark, tmp_path):
+    """A table of several files gives the rows of the same table in one file; an empty one gives none."""
+    d = data_dir("sf0.001")
+    for name in ("flow_inbox", "packet_frames", "bundle_labels", "bundle_scaler", "bundle_trees"):
+        table = tables.read_table(spark, d, name)
+        table.repartition(3).write.parquet(f"{tmp_path}/many/{name}.parquet")
+        (table if name.startswith("bundle") else table.limit(0)).write.parquet(f"{tmp_path}/none/{name}.parquet")
+    for job in (streams.detect_flow_stream, streams.read_packet_stream):
+        assert sorted(map(str, job(spark, f"{tmp_path}/many").collect())) == sorted(map(str, job(spark, d).collect()))
+        assert job(spark, f"{tmp_path}/none").count() == 0
