@@ -75,6 +75,27 @@ def compare_bundle_versions(spark: SparkSession, data_dir: str, old: int = 1, ne
     return pairs.groupBy("old_prediction", "new_prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
+def scoring_drift(spark: SparkSession, data_dir: str, old: int = 1, new: int | None = None) -> DataFrame:
+    """Per hour of arrival and label: the share of inbox lines that the new and the old bundle
+    predict as that label. One scan scores both; one aggregation with a row per hour counts."""
+    models = current_model(spark, data_dir, new), current_model(spark, data_dir, old)
+    labels = sorted({*models[0].labels, *models[1].labels})
+    scored = tables.flow_inbox(spark, data_dir).select("landed_at", *FEATURES)
+    for model, out in zip(models, ("_new", "_old"), strict=True):
+        scored = scoring.predict_class(scored, model, out=out)
+    hour = F.date_trunc("hour", "landed_at").cast(scored.schema["landed_at"].dataType)
+    named = [scoring.class_label(m, F.col(c)).alias(c) for m, c in zip(models, ("_new", "_old"), strict=True)]
+    counts = [F.count_if(F.col(c) == lab).alias(f"{c}{i}") for i, lab in enumerate(labels) for c in ("_new", "_old")]
+    hours = scored.select(hour.alias("hour"), *named).groupBy("hour").agg(F.count(F.lit(1)).alias("n_lines"), *counts)
+    share = lambda name: F.col(name) / F.col("n_lines")
+    rows = [
+        F.struct(F.lit(lab).alias("label"), share(f"_new{i}").alias("current_share"), share(f"_old{i}").alias("previous_share"))
+        for i, lab in enumerate(labels)
+    ]
+    filled = hours.select("hour", "n_lines", F.inline(F.array(*rows)))
+    return filled.select("hour", "label", "n_lines", "current_share", "previous_share")
+
+
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Top features of the current bundle by number of splits that use them."""
     b = bundles.bundle_from_tables(spark, data_dir)
@@ -165,6 +186,10 @@ def evaluate_holdout_folder(
     """Re-read the current holdout, encode its labels (an unseen label fails the job), score it
     and report per-class metrics marked with ``split``."""
     holdout = read_holdout(spark, holdout_root)
+    known = F.coalesce(F.col(LABEL).isin(model.labels), F.lit(False))
+    # Asked for on its own: a report that never reads the label ids would not compute their check.
+    if unseen := holdout.where(~known).select(LABEL).first():
+        raise ValueError(f"label not in vocabulary: {unseen[LABEL]}")
     vocab = spark.createDataFrame(list(zip(model.class_ids, model.labels)), "label_id int, label string")
     encoded = encode_with_vocabulary(holdout, vocab)
     scored = scoring.predict_labels(encoded, model, keys=[LABEL, "label_id"])

@@ -62,6 +62,11 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select_features(tables.flow_records(spark, data_dir), with_label=True)
 
 
+def rename_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flow record's features under the detection log's display names."""
+    return clean.rename_features(tables.flow_records(spark, data_dir).select("record_id", *FEATURES), "display")
+
+
 def strip_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox lines without label or prediction columns."""
     return clean.strip_labels(tables.flow_inbox(spark, data_dir))

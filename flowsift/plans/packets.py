@@ -61,9 +61,9 @@ def packet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.packet_features(tables.packet_frames(spark, data_dir))
 
 
-def drop_failed_packets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decodable packets' fields; the rejected count is observed while the result is computed."""
-    observation = Observation("rejected_packets")
+def drop_failed_packets(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Decodable packets' fields. Pass an ``Observation`` to read the number of rejected packets from
+    its ``get["rejected"]`` once the result has been computed."""
     kept = ops.drop_failed_packets(decoded_packets(spark, data_dir), observation)
     return kept.select("packet_id", "frame_len", "ip_version", "ip_proto", "ip_len", "tcp_flags")
 

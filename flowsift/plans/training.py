@@ -20,7 +20,7 @@ from flowsift.operators.joins import exclude_by_value, value_key_columns
 from flowsift.plans.evaluation import evaluate_holdout_folder, feature_importance_of
 from flowsift.plans.flows import CLEAN_RECORDS_SQL, clean_flows, encode_with_vocabulary
 from flowsift.schema import FEATURES, LABEL
-from flowsift.session import new_run_dir
+from flowsift.session import checkpoint_root, new_run_dir
 from flowsift.sources import bundle as bundles
 from flowsift.sources import tables
 from flowsift.sources.flowfiles import read_holdout, write_holdout, write_residual_corpus, write_table
@@ -110,14 +110,27 @@ def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(ensemble.losses)], "round int, logloss double")
 
 
-def retrain(spark: SparkSession, data_dir: str, run: str, params: boosting.BoostParams = boosting.BoostParams()) -> dict:
-    """The full retraining pipeline; returns the paths it wrote and the saved bundle version."""
+def bundle_store(spark: SparkSession) -> str:
+    """The folder in which all retraining runs of a checkpoint root save their bundle versions."""
+    return f"{checkpoint_root(spark).rstrip('/')}/flowsift/bundles"
+
+
+def retrain(
+    spark: SparkSession, data_dir: str, run: str, params: boosting.BoostParams = boosting.BoostParams(),
+    store: str | None = None,
+) -> dict:
+    """The full retraining pipeline; returns the paths it wrote and the saved bundle version.
+
+    The bundle becomes the next version in ``store`` (by default the one all runs share). A running
+    scorer keeps the version it has loaded; one that starts later takes the new one.
+    """
+    store = store or bundle_store(spark)
     bundle, ensemble, splits = fit_on_splits(spark, data_dir, run, params)
     raw = tables.flow_records(spark, data_dir)
     holdout = read_holdout(spark, f"{run}/holdout")
     write_residual_corpus(exclude_by_value(raw, holdout, value_key_columns()), f"{run}/residual_exports")
-    version = bundles.save_bundle(bundle, f"{run}/bundles", metadata={"rounds": params.rounds, "losses": ensemble.losses})
-    model = compile_bundle(bundles.load_bundle(spark, f"{run}/bundles", version))
+    version = bundles.save_bundle(bundle, store, metadata={"rounds": params.rounds, "losses": ensemble.losses})
+    model = compile_bundle(bundles.load_bundle(spark, store, version))
     validation = splits.where(F.col("split") == "validation")
     scored = scoring.predict_labels(validation, model, keys=["record_id", LABEL])
     write_table(scored, f"{run}/validation_predictions")

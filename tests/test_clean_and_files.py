@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from conftest import data_dir
 from flowsift.operators import clean
 from flowsift.schema import FEATURES
 from flowsift.sources import flowfiles
@@ -127,18 +128,57 @@ def test_init_inbox(spark, tmp_path):
     assert back.count() == 0 and back.columns == list(FEATURES)
 
 
-def test_value_purge_with_hot_keys(spark):
+def test_value_purge_with_a_hot_key(spark):
     from flowsift.operators import joins
 
-    # Key (1.0, "a") holds most rows and is treated as hot with a low threshold.
+    # Key (1.0, "a") holds most rows.
     raw = spark.createDataFrame(
         [(i, 1.0, "a") for i in range(50)] + [(100 + i, float(i), "b") for i in range(10)] + [(200, None, "a")],
         "record_id long, x double, label string",
     )
     holdout = spark.createDataFrame([(1.0, "a"), (3.0, "b"), (7.0, "c")], "x double, label string")
     plain = sorted(r["record_id"] for r in raw.join(holdout.distinct(), ["x", "label"], "left_anti").collect())
-    skewed = sorted(r["record_id"] for r in joins.exclude_by_value(raw, holdout, ["x", "label"], hot_min_rows=5).collect())
+    skewed = sorted(r["record_id"] for r in joins.exclude_by_value(raw, holdout, ["x", "label"]).collect())
     assert skewed == plain == sorted([100 + i for i in range(10) if i != 3] + [200])
-    flags = {r["record_id"]: r["m"] for r in joins.flag_matches(raw, holdout, ["x", "label"], "m", hot_min_rows=5).collect()}
+    flags = {r["record_id"]: r["m"] for r in joins.flag_matches(raw, holdout, ["x", "label"], "m").collect()}
     assert flags[0] and flags[103] and not flags[104] and not flags[200]
     assert len(flags) == raw.count()
+
+
+def test_headers_of_written_tables_match_exactly(spark, tmp_path):
+    from flowsift.sources import flowfiles
+
+    def read(name, header):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.csv").write_text(header + "\n" + ",".join(["1"] * len(header.split(","))) + "\n")
+        return flowfiles.read_flow_table(spark, str(tmp_path / name))
+
+    import pytest
+
+    assert read("exact", ",".join(FEATURES) + ",Label").first()["label"] == "1"
+    assert read("other", ",".join(FEATURES) + ",label").first()["label"] is None
+    with pytest.raises(ValueError, match="lacks feature columns"):
+        read("padded", ", ".join(FEATURES))
+
+
+def test_detections_of_a_retried_batch_are_kept_once(spark, tmp_path):
+    from flowsift.sources import flowfiles
+
+    scored = spark.createDataFrame([("Bot", *[1.0] * 19)], "prediction string, " + ", ".join(f"{f} double" for f in FEATURES))
+    out = str(tmp_path / "detections")
+    assert flowfiles.write_detections(scored, out, 0)
+    assert not flowfiles.write_detections(scored, out, 0)
+    assert flowfiles.write_detections(scored, out, 1)
+    assert spark.read.parquet(out).count() == 2
+
+
+def test_rejected_packets_can_be_read(spark):
+    from pyspark.sql import Observation
+
+    from flowsift.plans import packets
+
+    seen = Observation("rejected")
+    kept = packets.drop_failed_packets(spark, data_dir("sf0.001"), seen).collect()
+    total = packets.decode_failure_report(spark, data_dir("sf0.001")).agg({"n_packets": "sum", "n_failed": "sum"}).first()
+    assert seen.get["rejected"] == total["sum(n_failed)"] > 0
+    assert len(kept) == total["sum(n_packets)"] - total["sum(n_failed)"]

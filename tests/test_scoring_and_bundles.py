@@ -8,6 +8,7 @@ import pytest
 from conftest import data_dir
 from flowsift.functions.trees import compile_bundle, predict_numpy
 from flowsift.operators import scoring
+from flowsift.plans import evaluation
 from flowsift.schema import FEATURES
 from flowsift.sources import bundle as bundles
 from flowsift.sources import tables
@@ -87,3 +88,30 @@ def test_bundle_round_trip(spark, setup, tmp_path):
     assert a == b
     old = compile_bundle(bundles.load_bundle(spark, root, 1))
     assert old.n_nodes == compile_bundle(bundles.bundle_from_tables(spark, d, 1)).n_nodes
+
+
+def test_scoring_drift(spark):
+    """Each bundle's shares of an hour sum to 1, and over all hours they give its class counts."""
+    d = data_dir("sf0.001")
+    rows = evaluation.scoring_drift(spark, d).collect()
+    lines = {r["hour"]: r["n_lines"] for r in rows}
+    pairs = evaluation.compare_bundle_versions(spark, d).collect()
+    assert sum(lines.values()) == sum(r["n"] for r in pairs)
+    for share, name in (("current_share", "new_prediction"), ("previous_share", "old_prediction")):
+        for hour in lines:
+            assert abs(sum(r[share] for r in rows if r["hour"] == hour) - 1) < 1e-9
+        for label in {r["label"] for r in rows}:
+            want = sum(r["n"] for r in pairs if r[name] == label)
+            assert abs(sum(r[share] * r["n_lines"] for r in rows if r["label"] == label) - want) < 1e-6
+
+
+def test_holdout_with_an_unseen_label_fails(spark, tmp_path):
+    import pytest
+
+    from flowsift.schema import FEATURES
+    from flowsift.sources.flowfiles import write_holdout
+
+    columns = ", ".join(f"{f} double" for f in FEATURES) + ", label string"
+    write_holdout(spark.createDataFrame([(*[1.0] * 19, "BENIGN"), (*[1.0] * 19, "novel")], columns), str(tmp_path / "h"))
+    with pytest.raises(ValueError, match="novel"):
+        evaluation.evaluate_holdout_folder(spark, str(tmp_path / "h"), evaluation.current_model(spark, data_dir("sf0.001")))
