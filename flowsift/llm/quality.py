@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.llm.common import saved, shipped, slices
+from flowsift.llm.common import shipped, slices
+from flowsift.session import saved
 
 LABELLED = 8_000
 UNLABELLED = 4_000

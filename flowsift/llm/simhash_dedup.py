@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.llm.common import connected_components, saved
+from flowsift.llm.common import connected_components
+from flowsift.session import saved
 
 MAX_BITS = 2
 SHARED_BYTES = 8 - MAX_BITS
