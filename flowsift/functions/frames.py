@@ -19,6 +19,7 @@ IPV6_EXTENSION_HEADERS = (0, 43, 60)
 MAX_VLAN_TAGS = 2
 MAX_IPV6_EXTENSIONS = 4
 TCP = 6
+UDP = 17
 
 DECODED_COLUMNS = ("frame_len", "ip_version", "ip_proto", "ip_len", "tcp_flags", "decode_ok")
 
@@ -42,9 +43,34 @@ def _tcp_fits(length: Column, frame: Column, p: Column) -> Column:
     return (length >= p + F.lit(14)) & (length >= p + doff)
 
 
-def decode_frames(df: DataFrame, frame_col: str = "frame") -> DataFrame:
+def _transport_columns(frame: Column, is4: Column, is6: Column) -> list[Column]:
+    """Ends, protocol, header and payload length of a TCP or UDP packet; null for other frames."""
+    c = F.col
+    at = F.when(is4, c("_tcp4_at")).when(is6, c("_cur"))
+    first_part = F.coalesce(~is4, F.lit(True)) | (_u16(frame, c("_o") + 6).bitwiseAND(0x1FFF) == 0)
+    protocol = F.when(is4, c("_p4")).when(is6, c("_nh"))
+    found = first_part & ((protocol == TCP) | ((protocol == UDP) & (c("_fl") >= at + 8)))
+    header = F.when(protocol == TCP, F.shiftright(_u8(frame, at + 12), 4) * 4).otherwise(8)
+    # What the IP length field counts beyond the headers before the transport header.
+    inside = F.when(is4, _u16(frame, c("_o") + 2) - c("_ihl")).otherwise(_u16(frame, c("_o") + 4) - (at - c("_o") - 40))
+
+    def address(v4: int, v6: int) -> Column:
+        dotted = F.concat_ws(".", *[_u8(frame, c("_o") + v4 + i) for i in range(4)])
+        return F.when(is4, dotted).otherwise(F.lower(F.hex(F.substring(frame, c("_o") + v6 + 1, F.lit(16)))))
+
+    fields = {
+        "src_ip": address(12, 8), "src_port": _u16(frame, at), "dst_ip": address(16, 24), "dst_port": _u16(frame, at + 2),
+        "transport": protocol, "header_len": header, "payload_len": F.greatest(F.lit(0), inside - header),
+    }
+    return [F.when(found, column).alias(name) for name, column in fields.items()]
+
+
+def decode_frames(df: DataFrame, frame_col: str = "frame", transport: bool = False) -> DataFrame:
     """Append frame_len, ip_version, ip_proto, ip_len, tcp_flags and decode_ok.
 
+    With ``transport`` also src_ip, src_port, dst_ip, dst_port, transport (6 or 17), header_len and
+    payload_len of frames that hold a whole TCP or UDP header; IPv6 addresses are 32 hex digits.
+
     decode_ok is false for a null frame, a frame under 14 bytes and one that ends inside a header
     named above; IP and TCP fields are then null.
     """
@@ -145,5 +171,6 @@ def decode_frames(df: DataFrame, frame_col: str = "frame") -> DataFrame:
         F.when(is4 | is6, c("_fl") - c("_o")).cast("int").alias("ip_len"),
         flags.cast("int").alias("tcp_flags"),
         c("decode_ok"),
+        *(_transport_columns(frame, is4, is6) if transport else []),
     )
     return out

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from flowsift.functions import packets as pf
 from flowsift.functions.frames import decode_frames as decode
+from flowsift.operators import assembly, scoring
 from flowsift.operators import packets as ops
-from flowsift.operators import scoring
 from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, current_model, walk_sql
 from flowsift.sources import tables
 
@@ -68,6 +68,11 @@ def drop_failed_packets(spark: SparkSession, data_dir: str, observation: Observa
     return kept.select("packet_id", "frame_len", "ip_version", "ip_proto", "ip_len", "tcp_flags")
 
 
+def assemble_flows(spark: SparkSession, data_dir: str, unassigned: Observation | None = None) -> DataFrame:
+    """The tap's frames as bidirectional flows with the features that the model was trained on."""
+    return assembly.assemble_flows(tables.read_table(spark, data_dir, "tap_frames"), unassigned=unassigned)
+
+
 def filter_interfaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured packets minus those from excluded interfaces."""
     return ops.filter_interfaces(tables.packet_frames(spark, data_dir))
