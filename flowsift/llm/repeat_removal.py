@@ -20,7 +20,6 @@ block. Its windows are counted by their own hash instead, with partial counts in
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
