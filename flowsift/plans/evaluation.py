@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsift.functions.trees import CompiledModel, compile_bundle
+from flowsift.functions.values import finite_or_null
 from flowsift.operators import aggregates, metrics, scoring
+from flowsift.operators.ids import with_running_sums
 from flowsift.plans.flows import CLEAN_RECORDS_SQL, clean_flows, encode_with_vocabulary
 from flowsift.schema import DISPLAY_LABELS, FEATURES, LABEL, PREDICTION
-from flowsift.session import new_run_dir
+from flowsift.session import new_run_dir, saved
 from flowsift.sources import bundle as bundles
 from flowsift.sources import tables
 from flowsift.sources.flowfiles import read_holdout
@@ -96,6 +98,38 @@ def scoring_drift(spark: SparkSession, data_dir: str, old: int = 1, new: int | N
     return filled.select("hour", "label", "n_lines", "current_share", "previous_share")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature: how far the queued flows have moved from the clean labelled ones.
+
+    ``drift`` is the largest difference between the two sets' shares of values up to any x, from exact
+    counts of distinct values; null, NaN and infinite inbox values are counted as missing and left out.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        values = [F.struct(F.lit(i).alias("feature_idx"), finite_or_null(F.col(f)).alias("x")) for i, f in enumerate(FEATURES)]
+        other = "_inbox" if name == "_clean" else "_clean"
+        counts = df.select(F.inline(F.array(*values))).groupBy("feature_idx", "x").agg(F.count(F.lit(1)).alias(name))
+        return counts.withColumn(other, F.lit(0).cast("bigint"))
+
+    clean = counted(clean_flows(spark, data_dir, ["record_id", *FEATURES]), "_clean")
+    both = clean.unionByName(counted(tables.flow_inbox(spark, data_dir), "_inbox"))
+    both = saved(both.groupBy("feature_idx", "x").agg(F.sum("_clean").alias("_clean"), F.sum("_inbox").alias("_inbox")), "values")
+    present = F.col("x").isNotNull()
+    totals = both.groupBy("feature_idx").agg(
+        *[F.sum(F.when(present, F.col(c))).alias(f"{c}_all") for c in ("_clean", "_inbox")],
+        F.sum(F.when(~present, F.col("_inbox"))).alias("n_missing"),
+    )
+    sums = with_running_sums(both.where(present), ["x"], ["_clean", "_inbox"], group="feature_idx")
+    share = lambda c: F.col(f"{c}_cum") / F.nullif(F.col(f"{c}_all"), F.lit(0))
+    drift = sums.join(F.broadcast(totals), "feature_idx").groupBy("feature_idx").agg(
+        F.max(F.abs(share("_clean") - share("_inbox"))).alias("drift")
+    )
+    names = spark.createDataFrame(list(enumerate(FEATURES)), "feature_idx int, feature string")
+    # One row per feature on every side.
+    return names.join(F.broadcast(totals), "feature_idx", "left").join(F.broadcast(drift), "feature_idx", "left").select(
+        "feature_idx", "feature", "drift", F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing")
+    )
+
+
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Top features of the current bundle by number of splits that use them."""
     b = bundles.bundle_from_tables(spark, data_dir)

@@ -115,3 +115,21 @@ def test_holdout_with_an_unseen_label_fails(spark, tmp_path):
     write_holdout(spark.createDataFrame([(*[1.0] * 19, "BENIGN"), (*[1.0] * 19, "novel")], columns), str(tmp_path / "h"))
     with pytest.raises(ValueError, match="novel"):
         evaluation.evaluate_holdout_folder(spark, str(tmp_path / "h"), evaluation.current_model(spark, data_dir("sf0.001")))
+
+
+def test_feature_drift(spark):
+    """Against the largest gap of the two empirical distributions, computed with NumPy."""
+    from flowsift.plans.flows import clean_flows
+
+    d = data_dir("sf0.001")
+    clean = clean_flows(spark, d, ["record_id", *FEATURES]).toPandas()
+    inbox = tables.flow_inbox(spark, d).select(*FEATURES).toPandas()
+    rows = {r["feature"]: r for r in evaluation.feature_drift(spark, d).collect()}
+    assert sorted(r["feature_idx"] for r in rows.values()) == list(range(19))
+    for name in FEATURES:
+        a, b = np.sort(clean[name].to_numpy(float)), inbox[name].to_numpy(float)
+        here = np.sort(b[np.isfinite(b)])
+        at = np.concatenate([a, here])
+        gap = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(here, at, "right") / len(here)).max()
+        assert abs(rows[name]["drift"] - gap) < 1e-9
+        assert rows[name]["n_missing"] == len(b) - len(here)
