@@ -19,7 +19,7 @@ from flowsift.sources import bundle as bundles
 @pytest.fixture(scope="module")
 def retrained(spark):
     run = new_run_dir(spark, "retrain-test")
-    out = training.retrain(spark, data_dir("sf0.001"), run)
+    out = training.retrain(spark, data_dir("sf0.001"), run, store=f"{run}/bundles")
     return run, out
 
 

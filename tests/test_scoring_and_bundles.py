@@ -133,3 +133,11 @@ def test_feature_drift(spark):
         gap = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(here, at, "right") / len(here)).max()
         assert abs(rows[name]["drift"] - gap) < 1e-9
         assert rows[name]["n_missing"] == len(b) - len(here)
+
+
+def test_retraining_runs_share_one_bundle_store(spark):
+    from flowsift.plans.training import bundle_store
+
+    bundle = bundles.bundle_from_tables(spark, data_dir("sf0.001"))
+    first = bundles.save_bundle(bundle, bundle_store(spark))
+    assert bundles.save_bundle(bundle, bundle_store(spark)) == first + 1
