@@ -1,9 +1,11 @@
 """Assembling captured packets into bidirectional flows.
 
 A flow is a run of packets between the same two ends, either way round, with no pause above the idle
-timeout. A tunnel that never rests may hold a large share of all packets, so runs are built twice: first
-within slices of time, which gives one row per run and slice, then over those few rows. Each row keeps
-its sums apart by direction until the flow's first packet tells which direction is forward.
+timeout. Packets of the same two ends within one slice of time as long as the timeout always belong
+together, so a plain aggregation first reduces them to one piece per slice; a tunnel that never rests may
+hold a large share of all packets. Only pieces are put in order and joined to flows. A piece keeps its
+sums apart by direction until the flow's first packet tells which direction is forward, and pieces of
+one slice add up, so they may come from packets that arrive at different times.
 """
 
 from __future__ import annotations
@@ -16,34 +18,27 @@ from flowsift.functions.packets import TCP_FLAG_BITS
 from flowsift.schema import FEATURES
 
 IDLE_SECONDS = 120
-SLICE_SECONDS = 600
 ENDS = ["transport", "low", "high"]
+SUMS = {f"{way}_{kind}": kind for way in ("up", "down") for kind in ("n", "max", "min", "sum", "header")}
 
 
-def _runs(df: DataFrame, keys: list[str], first: str, last: str, idle: int) -> DataFrame:
-    """Number the runs of each key: a row that starts more than ``idle`` seconds after the last end
-    opens a new one."""
-    by_time = Window.partitionBy(*keys).orderBy(first)
-    pause = F.col(f"{first}.us") - F.lag(last).over(by_time)
-    opens = F.coalesce((pause > idle * 1_000_000).cast("int"), F.lit(0))
-    before = by_time.rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn("_opens", opens).withColumn("run", F.sum("_opens").over(before)).drop("_opens")
+def _merged() -> list[Column]:
+    """The aggregates that make one piece of several."""
+    combine = {"max": F.max, "min": F.min}
+    sums = [combine.get(kind, F.sum)(name).alias(name) for name, kind in SUMS.items()]
+    return [F.min("first").alias("first"), F.max("last").alias("last"), F.bit_or("flags").alias("flags"), *sums]
 
 
-def assemble_flows(
-    frames: DataFrame, idle_seconds: int = IDLE_SECONDS, unassigned: Observation | None = None
-) -> DataFrame:
-    """One row per flow: its first frame's id, time and ends, and the 19 model features.
+def flow_pieces(frames: DataFrame, idle_seconds: int = IDLE_SECONDS, unassigned: Observation | None = None) -> DataFrame:
+    """One row per pair of ends and slice of time; each row of ``frames`` counts.
 
-    ``frames`` has frame_id, captured_at and frame; rows that repeat a frame_id count once. Lengths are
-    payload bytes. Frames without a whole TCP or UDP header belong to no flow; pass an ``Observation`` to
-    read their number from its ``get["unassigned"]`` after the result has been computed.
+    Frames without a whole TCP or UDP header belong to no flow; ``unassigned`` observes their number.
     """
-    once = frames.select("frame_id", "captured_at", "frame").dropDuplicates(["frame_id"])
-    packets = decode_frames(once, transport=True)
+    packets = decode_frames(frames.select("frame_id", "captured_at", "frame"), transport=True)
     belongs = F.col("decode_ok") & F.col("transport").isNotNull()
-    if unassigned is not None:
-        packets = packets.observe(unassigned, F.count_if(~belongs).alias("unassigned"))
+    # Counted whether or not a caller asks: the filter stays above the count, so that the optimizer does
+    # not copy the decoder's nested expressions into it, which takes far longer than the job.
+    packets = packets.observe(unassigned or Observation(), F.count_if(~belongs).alias("unassigned"))
     source, target = (F.struct(F.col(f"{e}_ip").alias("ip"), F.col(f"{e}_port").alias("port")) for e in ("src", "dst"))
     us = F.unix_micros(F.col("captured_at").cast("timestamp"))
     packets = packets.where(belongs).select(
@@ -51,7 +46,6 @@ def assemble_flows(
         F.struct(us.alias("us"), "frame_id", "captured_at", (source <= target).alias("up")).alias("first"),
         (source <= target).alias("up"), "header_len", "payload_len", F.coalesce("tcp_flags", F.lit(0)).alias("flags"),
     )
-    packets = packets.withColumn("slice", F.floor(F.col("us") / (SLICE_SECONDS * 1_000_000)))
 
     def one_way(name: str, up: Column) -> list[Column]:
         size = F.when(up, F.col("payload_len"))
@@ -60,17 +54,23 @@ def assemble_flows(
             F.sum(size).alias(f"{name}_sum"), F.sum(F.when(up, F.col("header_len"))).alias(f"{name}_header"),
         ]
 
-    parts = _runs(packets, [*ENDS, "slice"], "first", "us", idle_seconds).groupBy(*ENDS, "slice", "run").agg(
+    return packets.groupBy(*ENDS, F.floor(F.col("us") / (idle_seconds * 1_000_000)).alias("slice")).agg(
         F.min("first").alias("first"), F.max("us").alias("last"), F.bit_or("flags").alias("flags"),
         *one_way("up", F.col("up")), *one_way("down", ~F.col("up")),
     )
-    merged = [
-        getattr(F, {"max": "max", "min": "min"}.get(kind, "sum"))(f"{way}_{kind}").alias(f"{way}_{kind}")
-        for way in ("up", "down") for kind in ("n", "max", "min", "sum", "header")
-    ]
-    flows = _runs(parts.drop("run"), ENDS, "first", "last", idle_seconds).groupBy(*ENDS, "run").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.bit_or("flags").alias("flags"), *merged
-    )
+
+
+def merge_pieces(pieces: DataFrame) -> DataFrame:
+    """One piece per pair of ends and slice from those of several sets of frames."""
+    return pieces.groupBy(*ENDS, "slice").agg(*_merged())
+
+
+def join_pieces(pieces: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Flows from pieces, with the columns of ``assemble_flows`` after the two ends."""
+    by_time = Window.partitionBy(*ENDS).orderBy("slice")
+    opens = F.when(F.col("first.us") - F.lag("last").over(by_time) > idle_seconds * 1_000_000, 1).otherwise(0)
+    run = F.sum("opens").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    flows = pieces.withColumn("opens", opens).withColumn("run", run).groupBy(*ENDS, "run").agg(*_merged())
 
     up = F.col("first.up")
     side = lambda way, kind: F.coalesce(
@@ -98,8 +98,21 @@ def assemble_flows(
         features[name] = (F.col("flags").bitwiseAND(mask) != 0).cast("double")
     here, there = F.when(up, F.col("low")).otherwise(F.col("high")), F.when(up, F.col("high")).otherwise(F.col("low"))
     return flows.select(
-        F.col("first.frame_id").alias("frame_id"), F.col("first.captured_at").alias("started_at"),
+        *ENDS, F.col("first.frame_id").alias("frame_id"), F.col("first.captured_at").alias("started_at"),
         here["ip"].alias("src_ip"), here["port"].alias("src_port"),
         there["ip"].alias("dst_ip"), there["port"].alias("dst_port"),
         *[features[f].alias(f) for f in FEATURES],
     )
+
+
+def assemble_flows(
+    frames: DataFrame, idle_seconds: int = IDLE_SECONDS, unassigned: Observation | None = None
+) -> DataFrame:
+    """One row per flow: its first frame's id, time and ends, and the 19 model features.
+
+    ``frames`` has frame_id, captured_at and frame; rows that repeat a frame_id count once. Lengths are
+    payload bytes. Frames without a whole TCP or UDP header belong to no flow; pass an ``Observation`` to
+    read their number from its ``get["unassigned"]`` after the result has been computed.
+    """
+    pieces = flow_pieces(frames.dropDuplicates(["frame_id"]), idle_seconds, unassigned)
+    return join_pieces(pieces, idle_seconds).drop(*ENDS)

@@ -81,6 +81,14 @@ def detect_packet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_detections(spark, out, "packet_id bigint, iface string")
 
 
+def detect_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tap's frames read as a stream, assembled into flows and scored: one detection per flow."""
+    run = new_run_dir(spark, "live-flows")
+    frames = detect.read_file_stream(spark, table_glob(data_dir, "tap_frames"), detect.TAP_SCHEMA)
+    _run(detect.start_live_flow_detection(frames, current_model(spark, data_dir), run, f"{run}/checkpoint"))
+    return detect.live_detections(spark, run)
+
+
 def packet_detections_per_interface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per capture interface and predicted class over the packet stream."""
     return detect_packet_stream(spark, data_dir).groupBy("iface", PREDICTION).agg(F.count(F.lit(1)).alias("n"))

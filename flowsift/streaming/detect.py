@@ -4,7 +4,8 @@ Sources are file streams with fixed schemas (no inference) and a bound on files
 are Parquet file sinks, whose commit log together with the checkpoint makes every input line land
 exactly once across stops and restarts: lines sent while a job is stopped are scored when it starts
 again. Each run pins the model bundle it compiled at start; a new bundle version applies after a
-restart. No state is kept per packet or per flow; the only state is the running count per class.
+restart. Single packets and queued flows are scored without state; running counts keep one row per
+class, and live flows keep the ids of the frames seen and a stored piece per conversation and slice.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from flowsift.functions.frames import decode_frames
 from flowsift.functions.packets import packet_feature_columns
 from flowsift.functions.trees import CompiledModel
+from flowsift.operators import assembly
 from flowsift.operators import packets as packet_ops
 from flowsift.operators.aggregates import display_label_table
 from flowsift.operators.scoring import score_flows
-from flowsift.schema import DISPLAY_LABELS, INBOX_SCHEMA, PACKET_SCHEMA, PREDICTION
+from flowsift.schema import DISPLAY_LABELS, FEATURES, INBOX_SCHEMA, PACKET_SCHEMA, PREDICTION
 from flowsift.sources.fs import hadoop_path, publish
 
 
@@ -108,6 +110,52 @@ def start_packet_detection(
     return _start(packet_detections(frames, model), out, checkpoint, available_now, interval, None)
 
 
+# ---------------------------------------------------------------- live flows
+
+TAP_SCHEMA = "frame_id bigint, captured_at timestamp_ntz, frame binary"
+FLOW_KEYS = ["frame_id", "started_at", "src_ip", "src_port", "dst_ip", "dst_port"]
+LIVE_DETECTIONS = (
+    "talk string, frame_id bigint, started_at timestamp_ntz, src_ip string, src_port int, dst_ip string, dst_port int, "
+    f"{PREDICTION} string, " + ", ".join(f"{f} double" for f in FEATURES) + ", batch bigint"
+)
+
+
+def start_live_flow_detection(
+    frames: DataFrame, model: CompiledModel, root: str, checkpoint: str, available_now: bool = True, interval: str = "5 seconds"
+) -> StreamingQuery:
+    """Assemble landed frames into flows and log one detection per flow below ``root``.
+
+    ``frames`` (see ``TAP_SCHEMA``) may land in any order and repeatedly. Every micro-batch stores its
+    frames as flow pieces, then assembles and scores anew all flows of the conversations that it
+    touched, so a late frame corrects what it changes; ``live_detections`` reads the newest of each.
+    Both tables take one folder per batch, written once, which a batch retried after a crash finds again.
+    """
+    fs, out = hadoop_path(frames.sparkSession, f"{root}/detections")
+    fs.mkdirs(out)
+
+    def correct(batch: DataFrame, epoch_id: int) -> None:
+        name = f"batch={epoch_id:012d}"
+        publish(assembly.flow_pieces(batch), f"{root}/pieces", name)
+        stored = batch.sparkSession.read.parquet(f"{root}/pieces").where(F.col("batch") <= epoch_id)
+        touched = stored.where(F.col("batch") == epoch_id).select(*assembly.ENDS).distinct()
+        pieces = assembly.merge_pieces(stored.join(touched, assembly.ENDS, "left_semi"))
+        talk = F.to_json(F.struct(*assembly.ENDS)).alias("talk")
+        flows = assembly.join_pieces(pieces).select(talk, *FLOW_KEYS, *FEATURES)
+        publish(score_flows(flows, model, keys=["talk", *FLOW_KEYS]), f"{root}/detections", name)
+
+    once = frames.select("frame_id", "captured_at", "frame").dropDuplicates(["frame_id"])
+    writer = once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(correct)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def live_detections(spark: SparkSession, root: str) -> DataFrame:
+    """The detections that hold now: one row per flow, without those that later frames made obsolete."""
+    logged = spark.read.schema(LIVE_DETECTIONS).parquet(f"{root}/detections")
+    newest = logged.groupBy("talk").agg(F.max("batch").alias("batch"))
+    return logged.join(newest, ["talk", "batch"]).select(*FLOW_KEYS, PREDICTION, *FEATURES)
+
+
 # ---------------------------------------------------------------- running counts
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from flowsift.functions.trees import compile_bundle
 from flowsift.operators import scoring
+from flowsift.operators.assembly import assemble_flows
 from flowsift.plans import streams
 from flowsift.sources import bundle as bundles
 from flowsift.sources import tables
@@ -116,3 +117,20 @@ def test_streams_read_folder_tables(spark, tmp_path):
     for job in (streams.detect_flow_stream, streams.read_packet_stream):
         assert sorted(map(str, job(spark, f"{tmp_path}/many").collect())) == sorted(map(str, job(spark, d).collect()))
         assert job(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_late_frames_correct_live_flows(spark, tmp_path):
+    """Frames land in three files that cut across all flows, two of them before a restart."""
+    d = data_dir("sf0.001")
+    frames = tables.read_table(spark, d, "tap_frames")
+    model = compile_bundle(bundles.bundle_from_tables(spark, d))
+    root, landing = str(tmp_path / "live"), tmp_path / "landing"
+    for parts in ([2, 0], [1]):
+        for part in parts:
+            frames.where(F.col("frame_id") % 3 == part).write.parquet(str(landing / f"part{part}"))
+        stream = detect.read_file_stream(spark, f"{landing}/*", detect.TAP_SCHEMA, max_files_per_trigger=1)
+        detect.start_live_flow_detection(stream, model, root, str(tmp_path / "checkpoint")).awaitTermination()
+    got = detect.live_detections(spark, root)
+    want = scoring.score_flows(assemble_flows(frames), model, keys=detect.FLOW_KEYS)
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
