@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.trees import CompiledModel, compile_bundle
 from flowsift.functions.values import finite_or_null
-from flowsift.operators import aggregates, metrics, scoring
+from flowsift.operators import aggregates, incidents, metrics, scoring
 from flowsift.operators.ids import with_running_sums
 from flowsift.plans.flows import CLEAN_RECORDS_SQL, clean_flows, encode_with_vocabulary
-from flowsift.schema import DISPLAY_LABELS, FEATURES, LABEL, PREDICTION
+from flowsift.schema import BENIGN, DISPLAY_LABELS, FEATURES, LABEL, PREDICTION
 from flowsift.session import new_run_dir, saved
 from flowsift.sources import bundle as bundles
 from flowsift.sources import tables
@@ -201,6 +201,23 @@ def support_vs_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(rows, model.labels).select(LABEL, "support", "f1")
 
 
+def alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per attack class, the lead over BENIGN an alert needs so that at most 0.1% of benign flows raise
+    it, and the share of that class's flows which still do."""
+    model = current_model(spark, data_dir)
+    scored = scoring.with_margins(clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL]), model)
+    leads = saved(metrics.alert_leads(scored, model.labels), "leads")
+    return metrics.alert_thresholds(leads, model.labels)
+
+
+def attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows predicted as attacks, rolled up into incidents per attacked host and class."""
+    model = current_model(spark, data_dir)
+    columns = ["record_id", "src_ip", "dst_ip", "started_at"]
+    attacks = scoring.predict_labels(tables.flow_records(spark, data_dir), model, keys=columns).where(F.col(PREDICTION) != BENIGN)
+    return incidents.attack_incidents(attacks.dropDuplicates(["record_id"]))
+
+
 def misclassified_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean labelled flow whose prediction differs from its label."""
     model = current_model(spark, data_dir)
@@ -358,6 +375,46 @@ SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * sup
 FROM report_f1
 """
 
+ALERT_THRESHOLDS_SQL = f"""WITH RECURSIVE {CLEAN_RECORDS_SQL},
+inp AS (SELECT record_id AS k, {", ".join(FEATURES)} FROM clean), {walk_sql(CURRENT_BUNDLE_SQL)},
+named AS (SELECT m.k, v.label AS alert, m.margin FROM margins m JOIN v USING (class_id)),
+leads AS (SELECT c.label, a.alert, round(a.margin - b.margin, 6) AS lead
+          FROM named a JOIN named b ON b.k = a.k AND b.alert = 'BENIGN' JOIN clean c ON c.record_id = a.k
+          WHERE a.alert <> 'BENIGN'),
+benign AS (SELECT alert, lead, rank() OVER (PARTITION BY alert ORDER BY lead DESC) - 1 AS above,
+                  count(*) OVER (PARTITION BY alert) AS n FROM leads WHERE label = 'BENIGN'),
+cut AS (SELECT alert, min(lead) AS threshold, max(above) AS false_alarms FROM benign WHERE above * 1000 <= n GROUP BY alert)
+SELECT v.label, cut.threshold, coalesce(any_value(cut.false_alarms), 0) AS false_alarms, count(l.lead) AS support,
+       CASE WHEN cut.threshold IS NOT NULL
+            THEN coalesce(count(*) FILTER (WHERE l.lead > cut.threshold) / nullif(count(l.lead), 0), 0.0) END AS recall
+FROM v LEFT JOIN cut ON cut.alert = v.label LEFT JOIN leads l ON l.alert = v.label AND l.label = v.label
+WHERE v.label <> 'BENIGN' GROUP BY v.label, cut.threshold
+"""
+
+ATTACK_INCIDENTS_SQL = f"""WITH RECURSIVE one AS (SELECT DISTINCT * FROM flow_records),
+inp AS (SELECT record_id AS k, {", ".join(FEATURES)} FROM one), {walk_sql(CURRENT_BUNDLE_SQL)},
+attacks AS (SELECT one.dst_ip, one.src_ip, one.started_at, p.prediction
+            FROM one JOIN predicted p ON p.k = one.record_id WHERE p.prediction <> 'BENIGN'),
+marked AS (SELECT *, CASE WHEN started_at - lag(started_at) OVER w > INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS opens
+           FROM attacks WINDOW w AS (PARTITION BY dst_ip, prediction, started_at IS NULL ORDER BY started_at)),
+runs AS (SELECT *, sum(opens) OVER (PARTITION BY dst_ip, prediction, started_at IS NULL ORDER BY started_at) AS run FROM marked)
+SELECT dst_ip, prediction, min(started_at) AS first_at, max(started_at) AS last_at, count(*) AS n_flows,
+       count(DISTINCT src_ip) AS n_sources
+FROM runs GROUP BY dst_ip, prediction, started_at IS NULL, run
+"""
+
+# Shares over every hour with lines and every label of either bundle.
+SCORING_DRIFT_SQL = f"""WITH RECURSIVE {_INBOX_INPUT},
+new AS (WITH RECURSIVE {walk_sql(CURRENT_BUNDLE_SQL)} SELECT k, prediction FROM predicted),
+old AS (WITH RECURSIVE {walk_sql("1")} SELECT k, prediction FROM predicted),
+lines AS (SELECT date_trunc('hour', i.landed_at) AS hour, new.prediction AS p_new, old.prediction AS p_old
+          FROM flow_inbox i JOIN new ON new.k = i.entry_id JOIN old ON old.k = i.entry_id),
+names AS (SELECT DISTINCT label FROM bundle_labels WHERE bundle_id IN (1, {CURRENT_BUNDLE_SQL}))
+SELECT hour, label, count(*) AS n_lines, count(*) FILTER (WHERE p_new = label) / count(*) AS current_share,
+       count(*) FILTER (WHERE p_old = label) / count(*) AS previous_share
+FROM lines CROSS JOIN names GROUP BY hour, label
+"""
+
 MISCLASSIFIED_FLOWS_SQL = f"""{_EVAL_SQL}
 SELECT record_id, actual AS label, predicted AS prediction, source_file, dst_ip FROM ev WHERE actual <> predicted
 """

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from flowsift.operators.ids import with_global_position
 from flowsift.operators.joins import flag_matches, value_key_columns
 from flowsift.operators.setops import append_batches as ordered_union
 from flowsift.schema import DISPLAY_LABELS, FEATURES, LABEL
-from flowsift.session import new_run_dir
+from flowsift.session import new_run_dir, saved
 from flowsift.sources import bundle as bundles
 from flowsift.sources import tables
 from flowsift.sources.flowfiles import append_to_inbox, write_table
@@ -255,8 +254,7 @@ def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
 
 def stratified_holdout(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Exactly floor(20%) of each label's clean rows, chosen by a seeded hash."""
-    pool = clean_flows(spark, data_dir, ["record_id", LABEL])
-    return sampling.stratified_holdout(pool, Fraction(1, 5), seed=seed)
+    return sampling.stratified_holdout(saved(clean_flows(spark, data_dir, ["record_id", LABEL]), "clean"), seed=seed)
 
 
 TAKE_PER_LABEL_QUOTAS = {lab: (100 if lab == "BENIGN" else 0 if lab == "DoS Hulk" else 10) for lab in DISPLAY_LABELS}
@@ -355,11 +353,9 @@ def holdout_leakage(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
 
     The holdout's distinct value keys are joined to the pool; each pool row is counted once.
     """
-    cleaned = clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL])
-    held_ids = sampling.stratified_holdout(cleaned.select("record_id", LABEL), Fraction(1, 5), seed=seed)
-    holdout = cleaned.join(held_ids.select("record_id"), "record_id", "left_semi")
-    pool = cleaned.join(held_ids.select("record_id"), "record_id", "left_anti")
-    marked = flag_matches(pool, holdout, value_key_columns(), "_leak")
+    cleaned = saved(clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL]), "clean")
+    held = sampling.in_holdout(cleaned, seed=seed)
+    marked = flag_matches(cleaned.where(~held), cleaned.where(held), value_key_columns(), "_leak")
     return marked.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("pool_rows"),
         F.count(F.when(F.col("_leak"), 1)).alias("leaked_rows"),

@@ -9,8 +9,6 @@ and the inbox are not touched.
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,22 +27,14 @@ from flowsift.sources.flowfiles import read_holdout, write_holdout, write_residu
 def split_clean_flows(spark: SparkSession, data_dir: str, run: str, seed: int = 42) -> DataFrame:
     """Clean, hold out 20% per label, split the rest 70/30; store the splits once.
 
-    Writes ``run/clean`` (record id, features, label), ``run/splits`` (record id, label, split) and
-    the holdout's features and label as a new version below ``run/holdout``. Returns the stored
-    clean table joined to its split.
+    Writes ``run/clean`` (record id, features, label), ``run/splits`` (the same with the split) and the
+    holdout's features and label as a new version below ``run/holdout``. Returns the stored splits.
     """
     write_table(clean_flows(spark, data_dir, ["record_id", *FEATURES, LABEL]), f"{run}/clean")
-    stored = spark.read.parquet(f"{run}/clean")
-    keys = stored.select("record_id", LABEL)
-    holdout = sampling.stratified_holdout(keys, Fraction(1, 5), seed=seed)
-    pool = keys.join(holdout.select("record_id"), "record_id", "left_anti")
-    split = sampling.stratified_split(pool, Fraction(3, 10), seed=seed)
-    splits = holdout.withColumn("split", F.lit("holdout")).unionByName(split.select("record_id", LABEL, "split"))
-    write_table(splits, f"{run}/splits")
-    stored_splits = spark.read.parquet(f"{run}/splits")
-    holdout_rows = stored.join(stored_splits.where(F.col("split") == "holdout").select("record_id"), "record_id")
-    write_holdout(holdout_rows, f"{run}/holdout")
-    return stored.join(stored_splits.select("record_id", "split"), "record_id")
+    write_table(sampling.assign_splits(spark.read.parquet(f"{run}/clean"), seed=seed), f"{run}/splits")
+    splits = spark.read.parquet(f"{run}/splits")
+    write_holdout(splits.where(F.col("split") == "holdout"), f"{run}/holdout")
+    return splits
 
 
 def labelled_clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

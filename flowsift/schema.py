@@ -83,6 +83,8 @@ DISPLAY_LABELS: tuple[str, ...] = (
 # Class-id order: Unicode code-point sort of the allowed labels.
 ALLOWED_LABELS: tuple[str, ...] = tuple(sorted(DISPLAY_LABELS))
 
+BENIGN = "BENIGN"  # the class of flows that are no attack
+
 LABEL = "label"
 PREDICTION = "prediction"
 

@@ -34,6 +34,9 @@ CASES = {
     "support_vs_f1": (evaluation.support_vs_f1, evaluation.SUPPORT_VS_F1_SQL),
     "class_support": (evaluation.class_support, evaluation.CLASS_SUPPORT_SQL),
     "report_summary": (evaluation.report_summary, evaluation.REPORT_SUMMARY_SQL),
+    "alert_thresholds": (evaluation.alert_thresholds, evaluation.ALERT_THRESHOLDS_SQL),
+    "attack_incidents": (evaluation.attack_incidents, evaluation.ATTACK_INCIDENTS_SQL),
+    "scoring_drift": (evaluation.scoring_drift, evaluation.SCORING_DRIFT_SQL),
     "misclassified_flows": (evaluation.misclassified_flows, evaluation.MISCLASSIFIED_FLOWS_SQL),
     "save_load_bundle": (evaluation.save_load_bundle, evaluation.SAVE_LOAD_BUNDLE_SQL),
     "nullify_non_finite": (flows.nullify_non_finite, flows.NULLIFY_NON_FINITE_SQL),

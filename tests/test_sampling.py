@@ -127,16 +127,18 @@ def test_holdout_leakage_brute_force(spark):
     assert got == expected
 
 
-def test_lowest_per_group_matches_a_full_ranking(spark):
+def test_cut_offs_match_a_full_ranking(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     df = labelled(spark, {"A": 3000, "B": 40, "C": 7}).withColumn("_h", sampling.seeded_hash(9, "t"))
-    quotas = spark.createDataFrame([("A", 1234), ("B", 40), ("C", 0)], "label string, quota bigint")
+    sizes = {"A": 1234, "B": 50, "C": 0}  # B asks for more than there is
+    quotas = spark.createDataFrame(list(sizes.items()), "label string, quota bigint")
     rank = F.row_number().over(Window.partitionBy("label").orderBy("_h", "record_id"))
     expected = {r[0] for r in df.withColumn("r", rank).join(quotas, "label").where("r <= quota").select("record_id").collect()}
     for bits in (2, 8, 16):
-        got = {r[0] for r in sampling.lowest_per_group(df, quotas, bucket_bits=bits).select("record_id").collect()}
+        cuts = sampling.cut_offs(df, sizes, F.col("_h"), bucket_bits=bits)
+        got = {r[0] for r in df.where(sampling.within(cuts, F.col("_h"))).select("record_id").collect()}
         assert got == expected
 
 
@@ -149,3 +151,17 @@ def test_large_quota_ranks_over_many_tasks(spark):
     got = {lab: sorted((r["rank"], r["record_id"]) for r in rows if r["label"] == lab) for lab in ("BENIGN", "Bot")}
     assert [r for r, _ in got["BENIGN"]] == list(range(1, 5_001)) and len(got["Bot"]) == 1_200
     assert [i for _, i in got["BENIGN"]] == [i for i in range(12_000) if i % 10][:5_000]
+
+
+def test_splits_need_no_join_and_ignore_partitioning(spark):
+    df = labelled(spark, {"A": 700, "B": 90, "C": 13, "D": 3})
+    out = sampling.assign_splits(df.repartition(7))
+    assert "Join" not in out._jdf.queryExecution().toString()
+    splits = {r["record_id"]: r["split"] for r in out.collect()}
+    assert splits == {r["record_id"]: r["split"] for r in sampling.assign_splits(df.coalesce(1)).collect()}
+    held = {r["record_id"] for r in sampling.stratified_holdout(df).collect()}
+    assert held == {i for i, split in splits.items() if split == "holdout"}
+    pool = df.where(~df.record_id.isin(list(held)))
+    assert {r["record_id"]: r["split"] for r in sampling.stratified_split(pool).collect()} == {
+        i: split for i, split in splits.items() if split != "holdout"
+    }
