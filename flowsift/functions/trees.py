@@ -1,11 +1,10 @@
-"""Tree-ensemble evaluation: as Spark expressions for small models, as NumPy over Arrow for large ones.
+"""Tree-ensemble evaluation: as NumPy over Arrow batches, or as Spark expressions where a caller asks.
 
 A bundle is loaded once on the driver, like any fitted model, after checking that its node count is
-bounded. Small ensembles (up to a few hundred nodes) compile into nested ``CASE WHEN`` expressions
-that run inside whole-stage code generation. Larger ones (the deployed bundles have 578 and 1,804
-nodes; a trained ensemble of 100 rounds x 12 classes has up to 152,400) would overwhelm the code
-generator, so they are evaluated by ``mapInArrow`` with the node arrays broadcast once per
-executor, walking all trees level by level over whole Arrow batches.
+bounded. ``mapInArrow`` tasks get the node arrays by one broadcast and walk all trees level by level over
+whole batches. An ensemble of up to a few hundred nodes can also be compiled into nested ``CASE WHEN``
+expressions; larger ones (a trained ensemble of 100 rounds x 12 classes has up to 152,400 nodes) would
+overwhelm the code generator.
 
 Semantics: z = (x - mean) / scale; a null, NaN or infinite z is missing and follows the node's
 default branch; otherwise z < threshold goes left. A class margin is the sum of its trees' leaves,
@@ -26,7 +25,6 @@ from flowsift.schema import FEATURES
 from flowsift.sources.bundle import Bundle
 
 MAX_MODEL_NODES = 1_000_000  # bound on a bundle's node table: about 60 MB of broadcast node arrays
-EXPRESSION_NODE_LIMIT = 256  # above this, evaluate with NumPy over Arrow batches (generated code stays small)
 
 
 @dataclass

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowsift.functions.trees import (
-    EXPRESSION_NODE_LIMIT,
     CompiledModel,
     argmax_class,
     class_label,
@@ -29,18 +28,15 @@ from flowsift.functions.trees import (
 from flowsift.operators.clean import strip_labels
 from flowsift.schema import FEATURES, PREDICTION
 
-Method = Literal["auto", "expression", "arrow"]
+Method = Literal["arrow", "expression"]
 
 
-def _choose(model: CompiledModel, method: Method) -> str:
-    if method == "auto":
-        return "expression" if model.n_nodes <= EXPRESSION_NODE_LIMIT else "arrow"
-    return method
+def with_margins(df: DataFrame, model: CompiledModel, method: Method = "arrow") -> DataFrame:
+    """Append one margin column per class, ``_m0`` .. ``_m{K-1}`` in vocabulary order.
 
-
-def with_margins(df: DataFrame, model: CompiledModel, method: Method = "auto") -> DataFrame:
-    """Append one margin column per class, ``_m0`` .. ``_m{K-1}`` in vocabulary order."""
-    if _choose(model, method) == "expression":
+    Models of every size are evaluated over Arrow batches; a caller may ask for expressions instead.
+    """
+    if method == "expression":
         zs = z_columns(model)
         staged = df.select("*", *zs)
         return staged.select(*[F.col(c) for c in df.columns], *margin_columns(model))
@@ -74,7 +70,7 @@ def _arrow_margins(df: DataFrame, model: CompiledModel) -> DataFrame:
 
 
 def predict_class(
-    df: DataFrame, model: CompiledModel, method: Method = "auto", out: str = "class_id"
+    df: DataFrame, model: CompiledModel, method: Method = "arrow", out: str = "class_id"
 ) -> DataFrame:
     """Append ``out``: the id of the class with the largest margin, lowest id on ties."""
     scored = with_margins(df, model, method)
@@ -83,7 +79,7 @@ def predict_class(
 
 
 def class_margins(
-    df: DataFrame, model: CompiledModel, keys: Sequence[str], method: Method = "auto"
+    df: DataFrame, model: CompiledModel, keys: Sequence[str], method: Method = "arrow"
 ) -> DataFrame:
     """Long form: one row per input row and class with (keys..., class_id, margin)."""
     scored = with_margins(df.select(*keys, *model.features), model, method)
@@ -105,7 +101,7 @@ def score_flows(
     df: DataFrame,
     model: CompiledModel,
     keys: Sequence[str] = (),
-    method: Method = "auto",
+    method: Method = "arrow",
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Detections: keys, ``prediction`` (a label), then the unscaled features as they came in.
@@ -117,7 +113,7 @@ def score_flows(
     return scored.select(*keys, class_label(model, F.col("_class")).alias(PREDICTION), *features)
 
 
-def predict_labels(df: DataFrame, model: CompiledModel, keys: Sequence[str], method: Method = "auto") -> DataFrame:
+def predict_labels(df: DataFrame, model: CompiledModel, keys: Sequence[str], method: Method = "arrow") -> DataFrame:
     """``keys`` (which may include a true label) and the predicted label as ``prediction``."""
     flows = df.select(*keys, *[F.col(f).cast("double").alias(f"_x_{f}") for f in model.features])
     renamed = flows.toDF(*keys, *model.features)
