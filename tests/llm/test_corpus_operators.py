@@ -139,6 +139,27 @@ def test_benchmark_items_are_found(spark):
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == 45
 
 
+def test_every_leak_of_a_large_benchmark_is_found(spark):
+    """Made-up leaks, each between many copies of one word that other items hold too."""
+    rng = random.Random(8)
+    items = [(i, " ".join(rng.sample(WORDS, k=12))) for i in range(1000)]
+    texts = [(i, " ".join([*[WORDS[i % 100]] * 90, items[i][1], *[WORDS[i % 100]] * 90])) for i in range(300)]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    found = decontaminate.find_contamination(docs, benchmark).collect()
+    assert sorted((r["id"], r["item"], r["covered"]) for r in found) == [(i, i, 1.0) for i in range(300)]
+
+
+def test_telling_words_are_in_every_covering_text():
+    rng = random.Random(9)
+    for _ in range(300):
+        item = [b"%d" % rng.randrange(12) for _ in range(rng.randint(1, 25))]
+        telling, least = decontaminate.telling_words(item, {b"%d" % i: i for i in range(12)})
+        assert 1 <= least <= len(telling)
+        kept = [w for w in item if rng.random() < 0.7]
+        if len(kept) / len(item) >= decontaminate.PARAPHRASED:
+            assert len(set(telling).intersection(kept)) >= least
+
+
 def test_quality_on_held_out_documents(spark):
     """Made-up documents: poor ones carry runs of hashes, toxic ones an insult."""
     rng = random.Random(9)
