@@ -1,8 +1,8 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Documents are read as passages of ``2 * HALF`` words, a new one every ``HALF`` words. Passages and
-benchmark items are TF-IDF vectors over the items' informative words, with document frequencies
-counted over the whole corpus. A randomised singular value decomposition of the passage matrix, summed
+benchmark items are vectors over the items' informative words, each counted once and weighted by its
+document frequency in the whole corpus. A randomised singular value decomposition of the passage matrix, summed
 up over the tasks, gives a latent space in which passages are compared with all items by cosine. The
 space grows with the benchmark, but its cosines are approximate. An index on each item's rarest words
 therefore adds every item of which a text holds, close together, as many of these words as no leak can
@@ -128,12 +128,13 @@ class Retriever:
 
     def halves(self, text: np.ndarray, half: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Half passages that hold informative words: their text, their number in it, and for all
-        their words the term and the half passage (as a row number)."""
+        their different words the term and the half passage (as a row number), in order of both."""
         known = term < self.informative
         text, half, term = text[known], half[known], term[known]
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (half[1:] != half[:-1])
-        return text[new], half[new], term, np.cumsum(new) - 1
+        row, term = np.divmod(np.unique((np.cumsum(new) - 1) * self.informative + term), max(1, self.informative))
+        return text[new], half[new], term, row
 
     def indexed(self, text: np.ndarray, half: np.ndarray, term: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Text, half passage and item wherever the first of enough indexed words of the item stands."""
@@ -159,7 +160,7 @@ class Retriever:
             yield text[word[here]], half[word[here]], item[here]
 
     def project(self, term: np.ndarray, row: np.ndarray, space: np.ndarray) -> np.ndarray:
-        """The TF-IDF vectors of half passages times ``space``."""
+        """The weighted word vectors of half passages times ``space``."""
         starts = np.flatnonzero(np.diff(row, prepend=-1))
         return np.add.reduceat(space[term] * self.idf[term, None], starts, axis=0)
 
@@ -168,7 +169,7 @@ class Retriever:
         self.basis = basis.astype(np.float32)
         latent = np.zeros((len(self.items), self.basis.shape[1]), np.float32)
         for i, (_, words, _) in enumerate(self.items):
-            known = [t for w in words if (t := self.terms.get(w, self.informative)) < self.informative]
+            known = sorted(t for w in set(words) if (t := self.terms.get(w, self.informative)) < self.informative)
             latent[i] = self.idf[known] @ self.basis[known]
         self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
@@ -180,6 +181,11 @@ class Retriever:
         sums = self.project(term, row, self.basis)
         follows = np.append((text[1:] == text[:-1]) & (half[1:] == half[:-1] + 1), False)
         sums[:-1] += sums[1:] * follows[:-1, None]
+        # A word in both halves of a passage counts once, so that no repeated word outweighs an item.
+        words = row * self.informative + term
+        twice = follows[row] & np.isin(words + self.informative, words, assume_unique=True)
+        if twice.any():
+            sums[np.unique(row[twice])] -= self.project(term[twice], row[twice], self.basis)
         sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
         step = max(1, MAX_PAIRS // len(self.items))
         for at in range(0, len(sums), step):

@@ -149,6 +149,16 @@ def test_every_leak_of_a_large_benchmark_is_found(spark):
     assert sorted((r["id"], r["item"], r["covered"]) for r in found) == [(i, i, 1.0) for i in range(300)]
 
 
+def test_repeated_word_does_not_hide_an_item():
+    """A made-up item is near a passage that also repeats a word of another item."""
+    items = [[b"%d" % (12 * i + j) for j in range(12)] for i in range(2)]
+    model = decontaminate.Retriever([(i, words, words) for i, words in enumerate(items)])
+    model.weigh({}, 1000)
+    model.settle(np.eye(24))
+    near = model.similar(*model.hits([[items[1][0]] * 26 + items[0] + [items[1][0]] * 26]))
+    assert 0 in np.concatenate([item for _, _, item in near])
+
+
 def test_telling_words_are_in_every_covering_text():
     rng = random.Random(9)
     for _ in range(300):
