@@ -9,12 +9,14 @@ from flowsift.llm import (
     decontaminate,
     exact_dedup,
     main_text,
+    minhash_dedup,
     packing,
     quality,
     repeat_removal,
     simhash_dedup,
     url_filter,
     warc,
+    whitening,
 )
 from flowsift.session import new_run_dir
 from flowsift.sources.tables import read_table
@@ -81,3 +83,23 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the long strings that occur more than once."""
     left = repeat_removal.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by its distinct word pairs, and whether it stays."""
+    groups = minhash_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle=2)
+    return groups.select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the four leading components, with the fit's quality."""
+    white, model, error = whitening.whitened_embeddings(read_table(spark, data_dir, "embeddings"))
+    explained = F.array(*[F.lit(float(e / model.trace)) for e in model.eigenvalues]).cast("array<double>")
+    rows = white.select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"), "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).cast("double").alias("identity_error"),
+    )
