@@ -8,15 +8,16 @@ ordered from the rarest to the most common, two sketches that share r values hav
 without their r - 1 most common ones. Very frequent shingles therefore cost nothing.
 
 Groups of near copies are linked without listing all their pairs. First every list compares its members
-to its smallest one, and the links found join them to components. Only members of one list that are
-still in different components are then compared with each other.
+to a central one, the document with the fewest hashes of its own, which is the likely original; the links
+found join them to components. Only members of one list that are still in different components are then
+compared with each other.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsift.llm.common import connected_components
@@ -51,7 +52,10 @@ def _needed(n: Column, percent: int) -> Column:
 
 
 def inverted_lists(sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(value, id): the documents under each sketch value that similar ones may have to share."""
+    """(value, id, shared): the documents under each sketch value that similar ones may have to share.
+
+    ``shared`` is how many values of the document's sketch others have as well.
+    """
     posted = sketches.select("id", "n", "d1", F.explode("sketch").alias("value"))
     common = posted.groupBy("value").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = posted.join(common, "value").groupBy("id", "n", "d1").agg(
@@ -61,7 +65,8 @@ def inverted_lists(sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
     kept = F.least("n", F.lit(SKETCH)) - _needed(F.col("n"), percent) + 1
     alone = F.least("n", F.lit(SKETCH)) - F.size("values")
     lists = shared.withColumn("keep", kept - alone).where("keep > 0")
-    return lists.select(F.explode(F.slice("values", F.lit(1), F.col("keep"))).alias("v"), "id").select("v.value", "id").distinct()
+    values = F.explode(F.slice("values", F.lit(1), F.col("keep"))).alias("v")
+    return lists.select(values, "id", F.size("values").alias("shared")).select("v.value", "id", "shared")
 
 
 def _may_be_similar(percent: int) -> Column:
@@ -77,54 +82,63 @@ def _as(name: str, *columns: str) -> list[Column]:
     return [F.col("id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns]]
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    both = pairs.join(sets.select(_as("b", "hashes")), "b").join(sets.select(_as("a", "hashes")), "a")
+def _similar(percent: int) -> Column:
+    """Whether two full sets (columns a_hashes, b_hashes) are similar enough."""
     shared = F.size(F.array_intersect("a_hashes", "b_hashes"))
-    sizes = both.select("a", "b", shared.alias("shared"), (F.size("a_hashes") + F.size("b_hashes")).alias("all"))
-    return sizes.where(F.col("shared") * 100 >= (F.col("all") - F.col("shared")) * percent).select("a", "b")
+    return shared * (100 + percent) >= (F.size("a_hashes") + F.size("b_hashes")) * percent
 
 
-def _crossing(members: DataFrame, roots: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one list but different components that may be similar.
+def _crossing(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs (a, b) of one list but different components.
 
     Of two such members one at least is outside the list's main component. Those outside meet all others,
-    in groups of about ``LIST_PART``; pairs with the list's smallest member have been compared before.
+    in groups of about ``LIST_PART``, with their sets at hand, so that only links leave the task. A pair is
+    compared in its first common list alone, and not with a list's central member, where that was done before.
     """
     rooted = members.join(roots, members["id"] == roots["node"], "left").select(
-        "value", "id", "low", "size", F.coalesce("root", "id").alias("root")
+        "value", "id", "centre", "size", F.coalesce("root", "id").alias("root")
     )
     parts = rooted.groupBy("value", "root").agg(F.count(F.lit(1)).alias("m")).groupBy("value").agg(
         F.max_by("root", F.struct("m", "root")).alias("main"), F.count(F.lit(1)).alias("roots")
     )
-    mixed = saved(rooted.where("id <> low").join(parts.where("roots > 1"), "value").join(sketches, "id"), "minhash-mixed")
+    lists = F.collect_list("value").over(Window.partitionBy("id"))  # at most SKETCH of them
+    mixed = rooted.where("id <> centre").join(parts.where("roots > 1"), "value").withColumn("lists", lists)
+    sized = sets.select("id", F.size("hashes").alias("n"), "hashes")
+    mixed = saved(mixed.select("value", "id", "size", "root", "main", "lists"), "minhash-mixed")
+    tasks = max(1, -(-mixed.count() // LIST_PART))  # the rows are few for the comparisons they need
+    mixed = mixed.join(sized, "id")
     count = F.ceil(F.col("size") / LIST_PART).cast("int")
-    columns = ["n", "sketch", "root"]
-    part = F.pmod(F.xxhash64("id"), count).cast("int")
-    every = mixed.select("value", part.alias("part"), (F.col("root") == F.col("main")).alias("in_main"), *_as("a", *columns))
+    columns = ["n", "hashes", "root", "lists"]
+    part = F.pmod(F.xxhash64("id"), count).cast("int").alias("part")
+    every = mixed.select("value", part, (F.col("root") == F.col("main")).alias("in_main"), *_as("a", *columns))
     outside = mixed.where("root <> main").select(
         "value", F.explode(F.sequence(F.lit(0), count - 1)).alias("part"), *_as("b", *columns)
     )
-    pairs = every.join(outside, ["value", "part"]).where("a_root <> b_root and (in_main or a < b)")
-    return pairs.where(_may_be_similar(percent)).select("a", "b").distinct()
+    first = F.col("value") == F.array_min(F.array_intersect("a_lists", "b_lists"))
+    every, outside = (side.repartition(tasks, "value", "part") for side in (every, outside))
+    pairs = every.join(outside, ["value", "part"]).where("a_root <> b_root and (in_main or a < b)").where(first)
+    sketches = [F.slice(f"{side}_hashes", 1, SKETCH).alias(f"{side}_sketch") for side in ("a", "b")]
+    return pairs.select("*", *sketches).where(_may_be_similar(percent)).where(_similar(percent)).select("a", "b")
 
 
 def links(distinct: DataFrame, docs: DataFrame, id_col: str, text: str, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents among ``distinct``, whose texts ``docs`` holds."""
     lists = saved(inverted_lists(distinct, percent), "minhash-lists")
-    sizes = lists.groupBy("value").agg(F.min("id").alias("low"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    centre = F.max_by("id", F.struct("shared", -F.col("id"))).alias("centre")
+    sizes = lists.groupBy("value").agg(centre, F.count(F.lit(1)).alias("size")).where("size > 1")
     members = saved(lists.join(sizes, "value"), "minhash-members")
     used = saved(members.select("id").distinct(), "minhash-used")
     wanted = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(used, "id", "left_semi")
     sets = saved(shingle_sets(wanted, "id", "text", shingle), "minhash-sets")
     sketches = distinct.join(used, "id", "left_semi").select("id", "n", "sketch")
 
-    pairs = members.where("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    for name in ("b", "a"):
-        pairs = pairs.join(sketches.select(_as(name, "n", "sketch")), name)
-    first = saved(_confirmed(pairs.where(_may_be_similar(percent)).select("a", "b"), sets, percent), "minhash-links")
+    pairs = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    for table, columns, close in ((sketches, ["n", "sketch"], _may_be_similar), (sets, ["hashes"], _similar)):
+        both = pairs.join(table.select(_as("b", *columns)), "b").join(table.select(_as("a", *columns)), "a")
+        pairs = both.where(close(percent)).select("a", "b")
+    first = saved(pairs, "minhash-links")
     roots = connected_components(first, "minhash-first-groups")
-    return first.union(_confirmed(_crossing(members, roots, sketches, percent), sets, percent))
+    return first.union(_crossing(members, roots, sets, percent))
 
 
 def near_duplicate_groups(
