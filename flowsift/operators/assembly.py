@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.frames import decode_frames
 from flowsift.functions.packets import TCP_FLAG_BITS
+from flowsift.functions.times import wall_micros
 from flowsift.schema import FEATURES
 
 IDLE_SECONDS = 120
@@ -40,7 +41,7 @@ def flow_pieces(frames: DataFrame, idle_seconds: int = IDLE_SECONDS, unassigned:
     # not copy the decoder's nested expressions into it, which takes far longer than the job.
     packets = packets.observe(unassigned or Observation(), F.count_if(~belongs).alias("unassigned"))
     source, target = (F.struct(F.col(f"{e}_ip").alias("ip"), F.col(f"{e}_port").alias("port")) for e in ("src", "dst"))
-    us = F.unix_micros(F.col("captured_at").cast("timestamp"))
+    us = wall_micros(F.col("captured_at"))
     packets = packets.where(belongs).select(
         "transport", F.least(source, target).alias("low"), F.greatest(source, target).alias("high"), us.alias("us"),
         F.struct(us.alias("us"), "frame_id", "captured_at", (source <= target).alias("up")).alias("first"),

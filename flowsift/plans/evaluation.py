@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowsift.functions.times import hour_start
 from flowsift.functions.trees import CompiledModel, compile_bundle
 from flowsift.functions.values import finite_or_null
-from flowsift.operators import aggregates, incidents, metrics, scoring
+from flowsift.operators import aggregates, incidents, metrics, scoring, traces
 from flowsift.operators.ids import with_running_sums
 from flowsift.plans.flows import CLEAN_RECORDS_SQL, clean_flows, encode_with_vocabulary
 from flowsift.schema import BENIGN, DISPLAY_LABELS, FEATURES, LABEL, PREDICTION
@@ -85,7 +86,7 @@ def scoring_drift(spark: SparkSession, data_dir: str, old: int = 1, new: int | N
     scored = tables.flow_inbox(spark, data_dir).select("landed_at", *FEATURES)
     for model, out in zip(models, ("_new", "_old"), strict=True):
         scored = scoring.predict_class(scored, model, out=out)
-    hour = F.date_trunc("hour", "landed_at").cast(scored.schema["landed_at"].dataType)
+    hour = hour_start(F.col("landed_at"))
     named = [scoring.class_label(m, F.col(c)).alias(c) for m, c in zip(models, ("_new", "_old"), strict=True)]
     counts = [F.count_if(F.col(c) == lab).alias(f"{c}{i}") for i, lab in enumerate(labels) for c in ("_new", "_old")]
     hours = scored.select(hour.alias("hour"), *named).groupBy("hour").agg(F.count(F.lit(1)).alias("n_lines"), *counts)
@@ -190,8 +191,7 @@ def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluation rows per true class in class-id order."""
     model = current_model(spark, data_dir)
-    rows = evaluation_rows(spark, data_dir, model)
-    return metrics.class_support(rows, model.labels, model.class_ids)
+    return metrics.class_support(clean_flows(spark, data_dir, ["record_id", LABEL]), model.labels, model.class_ids)
 
 
 def support_vs_f1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,6 +218,31 @@ def attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.attack_incidents(attacks.dropDuplicates(["record_id"]))
 
 
+def flows_during_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All traffic of every attacked host while an incident on it lasted."""
+    found = saved(attack_incidents(spark, data_dir), "incidents")
+    columns = ["record_id", "src_ip", "dst_ip", "started_at", "flow_duration"]
+    flows = tables.flow_records(spark, data_dir).select(*columns).dropDuplicates(["record_id"])
+    return incidents.flows_during_incidents(found, flows)
+
+
+def _detected_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flow once, with its ends, start and predicted class."""
+    model = current_model(spark, data_dir)
+    columns = ["record_id", "src_ip", "dst_ip", "started_at"]
+    return scoring.predict_labels(tables.flow_records(spark, data_dir), model, keys=columns).dropDuplicates(["record_id"])
+
+
+def attack_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that were scanned, then had passwords guessed, then were infiltrated, with the times of each step."""
+    return traces.attack_stages(_detected_flows(spark, data_dir))
+
+
+def preceding_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every detected attack the flow by which its source contacted another host just before."""
+    return traces.preceding_contacts(saved(_detected_flows(spark, data_dir), "detected-flows"))
+
+
 def misclassified_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean labelled flow whose prediction differs from its label."""
     model = current_model(spark, data_dir)
@@ -403,6 +428,24 @@ SELECT dst_ip, prediction, min(started_at) AS first_at, max(started_at) AS last_
 FROM runs GROUP BY dst_ip, prediction, started_at IS NULL, run
 """
 
+FLOWS_DURING_INCIDENTS_SQL = f"""WITH flows AS (
+    SELECT DISTINCT record_id, src_ip, dst_ip, started_at,
+           CASE WHEN isfinite(flow_duration) AND flow_duration > 0 THEN flow_duration ELSE 0 END AS lasts FROM flow_records)
+SELECT i.dst_ip, i.prediction, i.first_at, i.last_at, f.record_id
+FROM ({ATTACK_INCIDENTS_SQL}) i JOIN flows f ON (f.src_ip = i.dst_ip OR f.dst_ip = i.dst_ip)
+ AND f.started_at <= i.last_at AND f.started_at + to_microseconds(CAST(floor(f.lasts) AS BIGINT)) >= i.first_at
+"""
+
+# The latest earlier flow of an attack's source to another host.
+PRECEDING_CONTACT_SQL = f"""WITH RECURSIVE one AS (SELECT DISTINCT * FROM flow_records),
+inp AS (SELECT record_id AS k, {", ".join(FEATURES)} FROM one), {walk_sql(CURRENT_BUNDLE_SQL)},
+attacks AS (SELECT one.* FROM one JOIN predicted p ON p.k = one.record_id WHERE p.prediction <> 'BENIGN')
+SELECT a.record_id, b.record_id, b.dst_ip, b.started_at FROM attacks a
+LEFT JOIN one b ON b.src_ip = a.src_ip AND b.dst_ip <> a.dst_ip AND b.started_at < a.started_at
+QUALIFY row_number() OVER (PARTITION BY a.record_id ORDER BY b.started_at DESC NULLS LAST, b.record_id DESC) = 1
+"""
+
+
 # Shares over every hour with lines and every label of either bundle.
 SCORING_DRIFT_SQL = f"""WITH RECURSIVE {_INBOX_INPUT},
 new AS (WITH RECURSIVE {walk_sql(CURRENT_BUNDLE_SQL)} SELECT k, prediction FROM predicted),

@@ -89,6 +89,14 @@ def detect_live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.live_detections(spark, run)
 
 
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that captured nothing for more than ten minutes, from landed frames read as a stream."""
+    run = new_run_dir(spark, "sensor-outages")
+    frames = detect.read_packet_stream(spark, table_glob(data_dir, "packet_frames"))
+    _run(detect.start_outage_reports(frames, f"{run}/reports", f"{run}/checkpoint"))
+    return detect.latest_outages(spark, f"{run}/reports")
+
+
 def packet_detections_per_interface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per capture interface and predicted class over the packet stream."""
     return detect_packet_stream(spark, data_dir).groupBy("iface", PREDICTION).agg(F.count(F.lit(1)).alias("n"))
@@ -111,6 +119,12 @@ def _flow_detections_sql() -> str:
 {walk_sql(CURRENT_BUNDLE_SQL)}"""
 
 
+SENSOR_OUTAGES_SQL = """
+WITH seen AS (SELECT sensor, captured_at, lead(captured_at) OVER (PARTITION BY sensor ORDER BY captured_at) AS next
+              FROM packet_frames)
+SELECT sensor, captured_at AS silent_from, next AS silent_until FROM seen
+WHERE coalesce(next, (SELECT max(captured_at) FROM packet_frames)) - captured_at > INTERVAL 10 MINUTE"""
+
 READ_PACKET_STREAM_SQL = "SELECT * FROM packet_frames"
 
 DETECT_FLOW_STREAM_SQL = _flow_detections_sql() + f"""

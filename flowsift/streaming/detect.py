@@ -22,6 +22,7 @@ from flowsift.functions.packets import packet_feature_columns
 from flowsift.functions.trees import CompiledModel
 from flowsift.operators import assembly
 from flowsift.operators import packets as packet_ops
+from flowsift.operators import traces
 from flowsift.operators.aggregates import display_label_table
 from flowsift.operators.scoring import score_flows
 from flowsift.schema import DISPLAY_LABELS, FEATURES, INBOX_SCHEMA, PACKET_SCHEMA, PREDICTION
@@ -156,6 +157,33 @@ def live_detections(spark: SparkSession, root: str) -> DataFrame:
     return logged.join(newest, ["talk", "batch"]).select(*FLOW_KEYS, PREDICTION, *FEATURES)
 
 
+# ---------------------------------------------------------------- silent sensors
+
+
+def start_outage_reports(
+    frames: DataFrame, root: str, checkpoint: str, available_now: bool = True, interval: str = "30 seconds"
+) -> StreamingQuery:
+    """Report sensors that fall silent, while they still are.
+
+    The state holds the first and last capture of each sensor and slice of time, so repeated frames change
+    nothing and a frame that lands however late corrects the outage it falls into. Every micro-batch
+    writes the outages that hold then; ``latest_outages`` reads the newest report.
+    """
+    def report(batch: DataFrame, epoch_id: int) -> None:
+        publish(traces.outages(batch).coalesce(1), root, f"epoch={epoch_id:012d}")
+
+    writer = traces.activity(frames).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(report)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def latest_outages(spark: SparkSession, root: str) -> DataFrame:
+    """The outages by the newest report; none before the first micro-batch."""
+    newest = _newest_folder(spark, root, "epoch")
+    return spark.read.schema(traces.OUTAGES).parquet(newest) if newest else spark.createDataFrame([], traces.OUTAGES)
+
+
 # ---------------------------------------------------------------- running counts
 
 
@@ -196,12 +224,15 @@ def start_running_counts(
 COUNTS = "position int, label string, n bigint"
 
 
-def _newest(spark: SparkSession, root: str, kind: str, labels: Sequence[str]) -> DataFrame:
+def _newest_folder(spark: SparkSession, root: str, kind: str) -> str | None:
     fs, jpath = hadoop_path(spark, root)
     found = [s.getPath() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
-    folders = sorted(p.toString() for p in found if p.getName().startswith(f"{kind}="))
-    if folders:
-        return spark.read.schema(COUNTS).parquet(folders[-1])
+    return max((p.toString() for p in found if p.getName().startswith(f"{kind}=")), default=None)
+
+
+def _newest(spark: SparkSession, root: str, kind: str, labels: Sequence[str]) -> DataFrame:
+    if folder := _newest_folder(spark, root, kind):
+        return spark.read.schema(COUNTS).parquet(folder)
     return spark.createDataFrame([(i, lab, 0) for i, lab in enumerate(labels)], COUNTS)
 
 

@@ -36,6 +36,9 @@ CASES = {
     "report_summary": (evaluation.report_summary, evaluation.REPORT_SUMMARY_SQL),
     "alert_thresholds": (evaluation.alert_thresholds, evaluation.ALERT_THRESHOLDS_SQL),
     "attack_incidents": (evaluation.attack_incidents, evaluation.ATTACK_INCIDENTS_SQL),
+    "flows_during_incidents": (evaluation.flows_during_incidents, evaluation.FLOWS_DURING_INCIDENTS_SQL),
+    "preceding_contact": (evaluation.preceding_contact, evaluation.PRECEDING_CONTACT_SQL),
+    "sensor_outages": (streams.sensor_outages, streams.SENSOR_OUTAGES_SQL),
     "scoring_drift": (evaluation.scoring_drift, evaluation.SCORING_DRIFT_SQL),
     "misclassified_flows": (evaluation.misclassified_flows, evaluation.MISCLASSIFIED_FLOWS_SQL),
     "save_load_bundle": (evaluation.save_load_bundle, evaluation.SAVE_LOAD_BUNDLE_SQL),
