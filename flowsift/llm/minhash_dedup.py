@@ -94,6 +94,7 @@ def _crossing(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: in
     Of two such members one at least is outside the list's main component. Those outside meet all others,
     in groups of about ``LIST_PART``, with their sets at hand, so that only links leave the task. A pair is
     compared in its first common list alone, and not with a list's central member, where that was done before.
+    Near copies share most lists, so in nearly all others the lists before tell at once that it was met already.
     """
     rooted = members.join(roots, members["id"] == roots["node"], "left").select(
         "value", "id", "centre", "size", F.coalesce("root", "id").alias("root")
@@ -104,11 +105,12 @@ def _crossing(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: in
     lists = F.collect_list("value").over(Window.partitionBy("id"))  # at most SKETCH of them
     mixed = rooted.where("id <> centre").join(parts.where("roots > 1"), "value").withColumn("lists", lists)
     sized = sets.select("id", F.size("hashes").alias("n"), "hashes")
-    mixed = saved(mixed.select("value", "id", "size", "root", "main", "lists"), "minhash-mixed")
+    earlier = F.lag("value").over(Window.partitionBy("id").orderBy("value"))
+    mixed = saved(mixed.select("value", "id", "size", "root", "main", "lists", earlier.alias("earlier")), "minhash-mixed")
     tasks = max(1, -(-mixed.count() // LIST_PART))  # the rows are few for the comparisons they need
     mixed = mixed.join(sized, "id")
     count = F.ceil(F.col("size") / LIST_PART).cast("int")
-    columns = ["n", "hashes", "root", "lists"]
+    columns = ["n", "hashes", "root", "lists", "earlier"]
     part = F.pmod(F.xxhash64("id"), count).cast("int").alias("part")
     every = mixed.select("value", part, (F.col("root") == F.col("main")).alias("in_main"), *_as("a", *columns))
     outside = mixed.where("root <> main").select(
@@ -116,7 +118,8 @@ def _crossing(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: in
     )
     first = F.col("value") == F.array_min(F.array_intersect("a_lists", "b_lists"))
     every, outside = (side.repartition(tasks, "value", "part") for side in (every, outside))
-    pairs = every.join(outside, ["value", "part"]).where("a_root <> b_root and (in_main or a < b)").where(first)
+    new = "coalesce(a_earlier <> b_earlier, true) and a_root <> b_root and (in_main or a < b)"
+    pairs = every.join(outside, ["value", "part"]).where(new).where(first)
     sketches = [F.slice(f"{side}_hashes", 1, SKETCH).alias(f"{side}_sketch") for side in ("a", "b")]
     return pairs.select("*", *sketches).where(_may_be_similar(percent)).where(_similar(percent)).select("a", "b")
 
