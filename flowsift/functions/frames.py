@@ -61,6 +61,8 @@ def _transport_columns(frame: Column, is4: Column, is6: Column) -> list[Column]:
     fields = {
         "src_ip": address(12, 8), "src_port": _u16(frame, at), "dst_ip": address(16, 24), "dst_port": _u16(frame, at + 2),
         "transport": protocol, "header_len": header, "payload_len": F.greatest(F.lit(0), inside - header),
+        "payload_at": at + header,
+        "tcp_seq": F.when(protocol == TCP, F.conv(F.hex(F.substring(frame, at + 5, F.lit(4))), 16, 10).cast("bigint")),
     }
     return [F.when(found, column).alias(name) for name, column in fields.items()]
 
@@ -68,8 +70,9 @@ def _transport_columns(frame: Column, is4: Column, is6: Column) -> list[Column]:
 def decode_frames(df: DataFrame, frame_col: str = "frame", transport: bool = False) -> DataFrame:
     """Append frame_len, ip_version, ip_proto, ip_len, tcp_flags and decode_ok.
 
-    With ``transport`` also src_ip, src_port, dst_ip, dst_port, transport (6 or 17), header_len and
-    payload_len of frames that hold a whole TCP or UDP header; IPv6 addresses are 32 hex digits.
+    With ``transport`` also src_ip, src_port, dst_ip, dst_port, transport (6 or 17), header_len,
+    payload_len, payload_at (its 0-based place in the frame) and tcp_seq of frames that hold a whole TCP or
+    UDP header; IPv6 addresses are 32 hex digits.
 
     decode_ok is false for a null frame, a frame under 14 bytes and one that ends inside a header
     named above; IP and TCP fields are then null.

@@ -1,10 +1,10 @@
-"""Unions of flow tables: by column name, and ordered by batch."""
+"""Unions of flow tables, by column name and ordered by batch, and the rows that exports share."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.operators.ids import with_global_position
@@ -39,3 +39,26 @@ def append_batches(df: DataFrame, batch_col: str, order_col: str) -> DataFrame:
     )
     with_no = df.join(numbered, batch_col)
     return with_global_position(with_no, ["batch_no", order_col], name="seq", start=1)
+
+
+def export_overlap(flows: DataFrame, export_col: str = "source_file", id_col: str = "record_id") -> DataFrame:
+    """(export_a, export_b, n_shared): distinct flows that each two exports have in common, 0 included.
+
+    Flows are the same if all columns but the export and the id are; null equals null, NaN equals NaN and
+    0.0 equals -0.0. Rows meet by a 128-bit fingerprint, so their columns are never shuffled. Flows are
+    counted per set of exports first: only these few sets are taken apart into pairs.
+    """
+    columns = sorted(set(flows.columns) - {export_col, id_col})
+    # Spark's hash passes over nulls, so each value is preceded by whether it is one.
+    marked = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
+    prints = flows.select(export_col, F.xxhash64(*marked).alias("h1"), F.xxhash64(F.lit(1), *marked[::-1]).alias("h2"))
+    exports = F.collect_set(export_col).alias("exports")  # at most one entry per export
+    sets = prints.groupBy("h1", "h2").agg(exports).where(F.size("exports") > 1)
+    sets = sets.groupBy(F.array_sort("exports").alias("exports")).agg(F.count(F.lit(1)).alias("n"))
+    every = flows.agg(exports).select("exports", F.lit(0).cast("bigint").alias("n"))
+
+    def with_later(export: Column) -> Column:
+        return F.transform(F.filter("exports", lambda e: e > export), lambda e: F.struct(export.alias("export_a"), e.alias("export_b")))
+
+    pairs = sets.union(every).select("n", F.inline(F.flatten(F.transform("exports", with_later))))
+    return pairs.groupBy("export_a", "export_b").agg(F.sum("n").alias("n_shared"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowsift.functions.times import hour_start
 from flowsift.functions.trees import CompiledModel, compile_bundle
 from flowsift.functions.values import finite_or_null
-from flowsift.operators import aggregates, incidents, metrics, scoring, traces
+from flowsift.operators import aggregates, incidents, metrics, scoring, suspects, traces
 from flowsift.operators.ids import with_running_sums
 from flowsift.plans.flows import CLEAN_RECORDS_SQL, clean_flows, encode_with_vocabulary
 from flowsift.schema import BENIGN, DISPLAY_LABELS, FEATURES, LABEL, PREDICTION
@@ -243,6 +243,11 @@ def preceding_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.preceding_contacts(saved(_detected_flows(spark, data_dir), "detected-flows"))
 
 
+def heavy_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest source subnets that each send at least 1% of all detected attack flows."""
+    return suspects.heavy_subnets(_detected_flows(spark, data_dir))
+
+
 def misclassified_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean labelled flow whose prediction differs from its label."""
     model = current_model(spark, data_dir)

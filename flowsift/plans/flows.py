@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsift.operators import aggregates, clean, sampling
+from flowsift.operators import aggregates, clean, sampling, suspects
 from flowsift.operators.ids import with_global_position
 from flowsift.operators.joins import flag_matches, value_key_columns
 from flowsift.operators.setops import append_batches as ordered_union
@@ -347,6 +347,28 @@ FROM flow_inbox
 """
 
 
+def scan_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct targets per source, hour and day; the days come from the stored hourly sketches."""
+    return suspects.scan_suspects(saved(suspects.hourly_targets(tables.flow_records(spark, data_dir)), "hourly-targets"))
+
+
+def beacon_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each pair of hosts talks."""
+    return suspects.beacon_pairs(tables.flow_records(spark, data_dir))
+
+
+BEACON_PAIRS_SQL = """
+WITH contacts AS (SELECT DISTINCT src_ip, dst_ip, started_at FROM flow_records
+                  WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL AND started_at IS NOT NULL),
+gaps AS (SELECT src_ip, dst_ip, epoch_us(started_at)
+                - lag(epoch_us(started_at)) OVER (PARTITION BY src_ip, dst_ip ORDER BY started_at) AS gap FROM contacts),
+medians AS (SELECT src_ip, dst_ip, count(gap) AS n, median(gap) AS mid FROM gaps GROUP BY ALL HAVING count(gap) > 1)
+SELECT src_ip, dst_ip, n + 1 AS n_contacts, mid / 1e6 AS interval_s,
+       count(*) FILTER (WHERE abs(gap - mid) <= mid / 8) / n AS regular_share
+FROM gaps JOIN medians USING (src_ip, dst_ip) GROUP BY src_ip, dst_ip, n, mid
+"""
+
+
 def holdout_leakage(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Per label: training-pool rows after the seeded 20% holdout, and how many of them equal a
     holdout row on the 19 features and label (the copies an identity purge leaves in training).

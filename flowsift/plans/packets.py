@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowsift.functions import packets as pf
 from flowsift.functions.frames import decode_frames as decode
-from flowsift.operators import assembly, scoring
+from flowsift.operators import assembly, payloads, scoring
 from flowsift.operators import packets as ops
 from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, current_model, walk_sql
 from flowsift.sources import tables
@@ -73,6 +73,11 @@ def assemble_flows(spark: SparkSession, data_dir: str, unassigned: Observation |
     return assembly.assemble_flows(tables.read_table(spark, data_dir, "tap_frames"), unassigned=unassigned)
 
 
+def tcp_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, gaps and digest of what each TCP connection on the tap transferred, per direction."""
+    return payloads.tcp_streams(tables.read_table(spark, data_dir, "tap_frames"))
+
+
 def filter_interfaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured packets minus those from excluded interfaces."""
     return ops.filter_interfaces(tables.packet_frames(spark, data_dir))
