@@ -26,7 +26,7 @@ from flowsift.functions.trees import (
     z_columns,
 )
 from flowsift.operators.clean import strip_labels
-from flowsift.schema import FEATURES, PREDICTION
+from flowsift.schema import BENIGN, FEATURES, PREDICTION
 
 Method = Literal["arrow", "expression"]
 
@@ -119,3 +119,43 @@ def predict_labels(df: DataFrame, model: CompiledModel, keys: Sequence[str], met
     renamed = flows.toDF(*keys, *model.features)
     scored = predict_class(renamed, model, method, out="_class")
     return scored.select(*keys, class_label(model, F.col("_class")).alias(PREDICTION))
+
+
+def explain_attacks(df: DataFrame, model: CompiledModel, key: str = "record_id", top: int = 3) -> DataFrame:
+    """(key, prediction, rank, feature, weight): what speaks most for each flow that is predicted as an attack.
+
+    A feature's weight is how much of the predicted class's lead over BENIGN is lost when that feature alone
+    takes its training mean. Up to ``top`` features with a weight above 0, rounded to 6 decimals, are named per
+    flow. Flows that repeat a key count once.
+    """
+    shared = df.sparkSession.sparkContext.broadcast((model_arrays(model), list(model.labels)))
+    flows = df.select(key, *[F.col(f).cast("double").alias(f) for f in model.features])
+    schema = T.StructType([flows.schema[key], T.StructField(PREDICTION, T.StringType()), T.StructField("weights", T.ArrayType(T.DoubleType()))])
+    fields = to_arrow_schema(schema)
+
+    def weigh(batches):
+        arrays, labels = shared.value
+        benign = labels.index(BENIGN)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns[1:]])
+            margins = margins_numpy(arrays, x)
+            attacks = np.flatnonzero(margins.argmax(axis=1) != benign)
+            x, margins, rows = x[attacks], margins[attacks], np.arange(attacks.size)
+            best = margins.argmax(axis=1)
+            weights = np.empty_like(x)
+            for i, mean in enumerate(arrays["means"]):
+                changed = x.copy()
+                changed[:, i] = mean
+                other = margins_numpy(arrays, changed)
+                weights[:, i] = margins[rows, best] - margins[:, benign] - (other[rows, best] - other[:, benign])
+            columns = [batch.column(0).take(pa.array(attacks)), [labels[b] for b in best], list(weights)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)], schema=fields)
+
+    names = F.array(*[F.lit(name) for name in model.features])
+    # Sorted upwards: the heaviest first, then the lower feature.
+    entries = F.transform("weights", lambda w, i: F.struct((-F.round(w, 6)).alias("less"), i.alias("i")))
+    heaviest = F.slice(F.array_sort(F.filter(entries, lambda e: e["less"] < 0)), 1, top)
+    explained = flows.mapInArrow(weigh, schema).dropDuplicates([key]).select(key, PREDICTION, F.posexplode(heaviest).alias("at", "entry"))
+    return explained.select(
+        key, PREDICTION, (F.col("at") + 1).alias("rank"), F.get(names, F.col("entry.i")).alias("feature"), (-F.col("entry.less")).alias("weight")
+    )

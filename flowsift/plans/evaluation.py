@@ -248,6 +248,11 @@ def heavy_subnets(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspects.heavy_subnets(_detected_flows(spark, data_dir))
 
 
+def explain_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three features per detected attack that speak most for it."""
+    return scoring.explain_attacks(tables.flow_records(spark, data_dir), current_model(spark, data_dir))
+
+
 def misclassified_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean labelled flow whose prediction differs from its label."""
     model = current_model(spark, data_dir)

@@ -8,6 +8,8 @@ holds once every available file has been processed. Long-running deployments cal
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from flowsift.plans.evaluation import CURRENT_BUNDLE_SQL, current_model, walk_sq
 from flowsift.plans.packets import DECODED_FRAMES_CTE, IFACE_ALLOWED_SQL, PACKET_FEATURES_SELECT
 from flowsift.schema import DISPLAY_LABELS, FEATURES, PACKET_SCHEMA, PREDICTION
 from flowsift.session import new_run_dir
-from flowsift.sources.tables import table_path
+from flowsift.sources import flowfiles
+from flowsift.sources.tables import flow_inbox, table_path
 from flowsift.streaming import detect
 
 
@@ -75,6 +78,23 @@ def detect_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_detections(spark, out, "entry_id bigint")
 
 
+def switch_bundle(spark: SparkSession, data_dir: str, at: datetime, old: int, new: int) -> DataFrame:
+    """Put bundle ``new`` into service at a given time: entry_id, bundle_id and prediction of every line.
+
+    The lines that landed before are all scored by bundle ``old`` first. Then an empty inbox takes their
+    place, where later lines queue without their labels for the new bundle. Both log into one table.
+    """
+    run, landed = new_run_dir(spark, "bundle-switch"), flow_inbox(spark, data_dir)
+    earlier = F.col("landed_at") < F.lit(at).cast("timestamp_ntz")
+    for bundle_id, lines in ((old, landed.where(earlier)), (new, landed.where(~earlier))):
+        inbox = f"{run}/inbox-{bundle_id}"
+        flowfiles.init_inbox(spark, inbox)
+        flowfiles.append_to_inbox(lines, inbox, keep=["entry_id"])
+        queue, model = detect.read_inbox_stream(spark, inbox), current_model(spark, data_dir, bundle_id)
+        _run(detect.start_logged_detection(queue, model, bundle_id, f"{run}/detections", f"{run}/checkpoint-{bundle_id}"))
+    return detect.logged_detections(spark, f"{run}/detections").select("entry_id", "bundle_id", PREDICTION)
+
+
 def detect_packet_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed frames scored as a stream: packet_id, iface, prediction, the 19 features."""
     out = run_packet_detection(spark, data_dir, new_run_dir(spark, "packet-stream"))

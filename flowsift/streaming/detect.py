@@ -26,6 +26,7 @@ from flowsift.operators import traces
 from flowsift.operators.aggregates import display_label_table
 from flowsift.operators.scoring import score_flows
 from flowsift.schema import DISPLAY_LABELS, FEATURES, INBOX_SCHEMA, PACKET_SCHEMA, PREDICTION
+from flowsift.sources.flowfiles import write_detections
 from flowsift.sources.fs import hadoop_path, publish
 
 
@@ -79,6 +80,31 @@ def start_flow_detection(
     return _start(flow_detections(inbox, model), out, checkpoint, available_now, interval, None)
 
 
+def start_logged_detection(
+    inbox: DataFrame, model: CompiledModel, bundle_id: int, log: str, checkpoint: str, available_now: bool = True, interval: str = "5 seconds"
+) -> StreamingQuery:
+    """Score the inbox stream into a log that several bundles share, each in its own part.
+
+    A batch retried after a crash is logged once. ``logged_detections`` reads the log.
+    """
+    part = f"{log}/bundle_id={bundle_id}"
+    fs, folder = hadoop_path(inbox.sparkSession, part)
+    fs.mkdirs(folder)
+
+    def score(batch: DataFrame, epoch_id: int) -> None:
+        write_detections(flow_detections(batch, model), part, epoch_id, keys=["entry_id"])
+
+    writer = inbox.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def logged_detections(spark: SparkSession, log: str) -> DataFrame:
+    """All detections of a shared log with the bundle that made them."""
+    columns = f"entry_id bigint, {PREDICTION} string, " + ", ".join(f"{f} double" for f in FEATURES)
+    return spark.read.schema(f"{columns}, bundle_id int, batch bigint").parquet(log).drop("batch")
+
+
 def packet_detections(
     frames: DataFrame, model: CompiledModel, rejected_metric: str | None = "rejected_packets"
 ) -> DataFrame:
