@@ -193,7 +193,7 @@ FROM clean GROUP BY label
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population standard deviation of each feature over all clean rows."""
-    return aggregates.fit_scaler(clean_flows(spark, data_dir, ["record_id", *FEATURES]))
+    return aggregates.fit_scaler(saved(clean_flows(spark, data_dir, ["record_id", *FEATURES]), "clean-features"))
 
 
 FIT_SCALER_SQL = f"""

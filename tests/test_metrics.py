@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from conftest import data_dir
 from flowsift.operators import aggregates, metrics
 from flowsift.plans.flows import encode_with_vocabulary
+from flowsift.schema import FEATURES
+from flowsift.sources import tables
 
 
 def test_report_values(spark):
@@ -49,3 +52,10 @@ def test_detection_counts_zero_filled(spark):
     assert len(rows) == 12
     assert rows[0]["n"] == 2 and rows[9]["label"] == "Bot" and rows[9]["n"] == 1
     assert sum(r["n"] for r in rows) == 3
+
+
+def test_scaler_does_not_depend_on_partitions(spark):
+    flows = tables.flow_records(spark, data_dir("sf0.01")).dropna(subset=list(FEATURES))
+    flows = flows.where("abs(bytes_per_s) < 1e300 and abs(packets_per_s) < 1e300")
+    one, seven = (aggregates.fit_scaler(flows.repartition(n, "record_id")).collect() for n in (1, 7))
+    assert one == seven and len(one) == len(FEATURES)
