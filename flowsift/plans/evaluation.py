@@ -14,6 +14,7 @@ from flowsift.functions.trees import CompiledModel, compile_bundle
 from flowsift.functions.values import finite_or_null
 from flowsift.operators import aggregates, incidents, metrics, scoring, suspects, traces
 from flowsift.operators.ids import with_running_sums
+from flowsift.operators.neighbours import nearest_points
 from flowsift.plans.flows import CLEAN_RECORDS_SQL, clean_flows, encode_with_vocabulary
 from flowsift.schema import BENIGN, DISPLAY_LABELS, FEATURES, LABEL, PREDICTION
 from flowsift.session import new_run_dir, saved
@@ -253,6 +254,25 @@ def explain_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.explain_attacks(tables.flow_records(spark, data_dir), current_model(spark, data_dir))
 
 
+def flow_points(spark: SparkSession, data_dir: str, bundle_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(id, x) of the queued and of the clean labelled flows: 19 z-values, with 0 for a missing one."""
+    scaler = bundles.bundle_from_tables(spark, data_dir, bundle_id).scaler.orderBy("feature_idx").collect()  # a row per feature
+    z = [finite_or_null((F.col(s["feature"]) - s["mean"]) / s["scale"]) for s in scaler]
+    x = F.array(*[F.coalesce(v, F.lit(0.0)) for v in z]).alias("x")
+    inbox, clean = tables.flow_inbox(spark, data_dir), clean_flows(spark, data_dir, ["record_id", *FEATURES])
+    return inbox.select(F.col("entry_id").alias("id"), x), clean.select(F.col("record_id").alias("id"), x)
+
+
+def unfamiliar_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every queued flow is from the nearest flow the model was trained on, and which one that is.
+
+    Flows far from all others are new kinds of traffic, worth labelling next. The distance may be up to 10%
+    above the smallest one.
+    """
+    found = nearest_points(*flow_points(spark, data_dir))
+    return found.select(F.col("id").alias("entry_id"), "distance", F.col("nearest").alias("record_id"))
+
+
 def misclassified_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean labelled flow whose prediction differs from its label."""
     model = current_model(spark, data_dir)
