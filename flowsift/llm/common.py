@@ -28,6 +28,17 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
         yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
+def saved_and_freed(df: DataFrame, name: str) -> DataFrame:
+    """``saved``, for steps that shuffle much; their shuffle files go at once.
+
+    Spark deletes such files only after the driver's JVM has collected the finished plan. A driver with little
+    to do may not get there before the job ends, and the executors' disks would hold every step's files.
+    """
+    table = saved(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
     """Components of an undirected graph given as bigint pairs (a, b); returns (node, root).
 

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsift.llm.common import connected_components
+from flowsift.llm.common import connected_components, saved_and_freed
 from flowsift.session import saved
 
 SKETCH = 64  # hashes kept per document
@@ -56,9 +56,9 @@ def inverted_lists(sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     ``shared`` is how many values of the document's sketch others have as well.
     """
-    posted = sketches.select("id", "n", "d1", F.explode("sketch").alias("value"))
+    posted = sketches.select("id", "n", F.explode("sketch").alias("value"))
     common = posted.groupBy("value").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    shared = posted.join(common, "value").groupBy("id", "n", "d1").agg(
+    shared = posted.join(common, "value").groupBy("id", "n").agg(
         F.array_sort(F.collect_list(F.struct("df", "value"))).alias("values")  # at most SKETCH of them
     )
     # The values that no other sketch holds come first in the order, and none of them can be shared.
@@ -106,7 +106,8 @@ def _crossing(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: in
     mixed = rooted.where("id <> centre").join(parts.where("roots > 1"), "value").withColumn("lists", lists)
     sized = sets.select("id", F.size("hashes").alias("n"), "hashes")
     earlier = F.lag("value").over(Window.partitionBy("id").orderBy("value"))
-    mixed = saved(mixed.select("value", "id", "size", "root", "main", "lists", earlier.alias("earlier")), "minhash-mixed")
+    mixed = mixed.select("value", "id", "size", "root", "main", "lists", earlier.alias("earlier"))
+    mixed = saved_and_freed(mixed, "minhash-mixed")
     tasks = max(1, -(-mixed.count() // LIST_PART))  # the rows are few for the comparisons they need
     mixed = mixed.join(sized, "id")
     count = F.ceil(F.col("size") / LIST_PART).cast("int")
@@ -126,20 +127,20 @@ def _crossing(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: in
 
 def links(distinct: DataFrame, docs: DataFrame, id_col: str, text: str, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents among ``distinct``, whose texts ``docs`` holds."""
-    lists = saved(inverted_lists(distinct, percent), "minhash-lists")
+    lists = saved_and_freed(inverted_lists(distinct, percent), "minhash-lists")
     centre = F.max_by("id", F.struct("shared", -F.col("id"))).alias("centre")
     sizes = lists.groupBy("value").agg(centre, F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = saved(lists.join(sizes, "value"), "minhash-members")
+    members = saved_and_freed(lists.join(sizes, "value"), "minhash-members")
     used = saved(members.select("id").distinct(), "minhash-used")
     wanted = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(used, "id", "left_semi")
-    sets = saved(shingle_sets(wanted, "id", "text", shingle), "minhash-sets")
+    sets = saved_and_freed(shingle_sets(wanted, "id", "text", shingle), "minhash-sets")
     sketches = distinct.join(used, "id", "left_semi").select("id", "n", "sketch")
 
     pairs = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     for table, columns, close in ((sketches, ["n", "sketch"], _may_be_similar), (sets, ["hashes"], _similar)):
         both = pairs.join(table.select(_as("b", *columns)), "b").join(table.select(_as("a", *columns)), "a")
         pairs = both.where(close(percent)).select("a", "b")
-    first = saved(pairs, "minhash-links")
+    first = saved_and_freed(pairs, "minhash-links")
     roots = connected_components(first, "minhash-first-groups")
     return first.union(_crossing(members, roots, sets, percent))
 
@@ -164,7 +165,8 @@ def near_duplicate_groups(
     )
     key = ["n", "d1", "d2"]  # the same for equal sets, which count as one document from here on
     named = marked.where("n > 0 and id is not null")
-    distinct = saved(named.groupBy(*key).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")), "minhash-distinct")
+    distinct = named.groupBy(*key).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
+    distinct = saved_and_freed(distinct, "minhash-distinct")
     roots = connected_components(links(distinct, docs, id_col, text, shingle, percent), "minhash-groups")
     groups = distinct.join(roots, distinct["id"] == roots["node"], "left").select(
         *key, F.coalesce("root", "id").alias("component_id")
