@@ -88,11 +88,12 @@ def _similar(percent: int) -> Column:
     return shared * (100 + percent) >= (F.size("a_hashes") + F.size("b_hashes")) * percent
 
 
-def _crossing(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _crossing(members: DataFrame, roots: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Similar pairs (a, b) of one list but different components.
 
     Of two such members one at least is outside the list's main component. Those outside meet all others,
-    in groups of about ``LIST_PART``, with their sets at hand, so that only links leave the task. A pair is
+    in groups of about ``LIST_PART``: first by their sketches, then those with a close sketch in the list by their
+    full sets, which are at hand there, so that only links leave the task. A pair is
     compared in its first common list alone, and not with a list's central member, where that was done before.
     Near copies share most lists, so in nearly all others the lists before tell at once that it was met already.
     """
@@ -104,25 +105,31 @@ def _crossing(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: in
     )
     lists = F.collect_list("value").over(Window.partitionBy("id"))  # at most SKETCH of them
     mixed = rooted.where("id <> centre").join(parts.where("roots > 1"), "value").withColumn("lists", lists)
-    sized = sets.select("id", F.size("hashes").alias("n"), "hashes")
     earlier = F.lag("value").over(Window.partitionBy("id").orderBy("value"))
     mixed = mixed.select("value", "id", "size", "root", "main", "lists", earlier.alias("earlier"))
     mixed = saved_and_freed(mixed, "minhash-mixed")
     tasks = max(1, -(-mixed.count() // LIST_PART))  # the rows are few for the comparisons they need
-    mixed = mixed.join(sized, "id")
     count = F.ceil(F.col("size") / LIST_PART).cast("int")
-    columns = ["n", "hashes", "root", "lists", "earlier"]
     part = F.pmod(F.xxhash64("id"), count).cast("int").alias("part")
-    every = mixed.select("value", part, (F.col("root") == F.col("main")).alias("in_main"), *_as("a", *columns))
-    outside = mixed.where("root <> main").select(
-        "value", F.explode(F.sequence(F.lit(0), count - 1)).alias("part"), *_as("b", *columns)
-    )
     first = F.col("value") == F.array_min(F.array_intersect("a_lists", "b_lists"))
-    every, outside = (side.repartition(tasks, "value", "part") for side in (every, outside))
     new = "coalesce(a_earlier <> b_earlier, true) and a_root <> b_root and (in_main or a < b)"
-    pairs = every.join(outside, ["value", "part"]).where(new).where(first)
-    sketches = [F.slice(f"{side}_hashes", 1, SKETCH).alias(f"{side}_sketch") for side in ("a", "b")]
-    return pairs.select("*", *sketches).where(_may_be_similar(percent)).where(_similar(percent)).select("a", "b")
+
+    def met(rows: DataFrame, table: DataFrame, own: str) -> DataFrame:  # the pairs to compare, with ``own`` of both
+        rows = rows.join(table, "id")
+        columns = ["n", own, "root", "lists", "earlier"]
+        every = rows.select("value", part, (F.col("root") == F.col("main")).alias("in_main"), *_as("a", *columns))
+        outside = rows.where("root <> main").select(
+            "value", F.explode(F.sequence(F.lit(0), count - 1)).alias("part"), *_as("b", *columns)
+        )
+        every, outside = (side.repartition(tasks, "value", "part") for side in (every, outside))
+        return every.join(outside, ["value", "part"]).where(new).where(first)
+
+    near = met(mixed, sketches, "sketch").where(_may_be_similar(percent)).select("value", F.explode(F.array("a", "b")).alias("id"))
+    near = saved_and_freed(near.distinct(), "minhash-near")
+    sized = sets.select("id", F.size("hashes").alias("n"), "hashes")
+    pairs = met(mixed.join(near, ["value", "id"], "left_semi"), sized, "hashes")
+    again = [F.slice(f"{side}_hashes", 1, SKETCH).alias(f"{side}_sketch") for side in ("a", "b")]
+    return pairs.select("*", *again).where(_may_be_similar(percent)).where(_similar(percent)).select("a", "b")
 
 
 def links(distinct: DataFrame, docs: DataFrame, id_col: str, text: str, shingle: int, percent: int) -> DataFrame:
@@ -142,7 +149,7 @@ def links(distinct: DataFrame, docs: DataFrame, id_col: str, text: str, shingle:
         pairs = both.where(close(percent)).select("a", "b")
     first = saved_and_freed(pairs, "minhash-links")
     roots = connected_components(first, "minhash-first-groups")
-    return first.union(_crossing(members, roots, sets, percent))
+    return first.union(_crossing(members, roots, sketches, sets, percent))
 
 
 def near_duplicate_groups(
