@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowsift.session import saved
 
 Model = TypeVar("Model")
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shipped(df: DataFrame, model: Model) -> Callable[[], Model]:
@@ -29,14 +30,18 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
 
 
 def saved_and_freed(df: DataFrame, name: str) -> DataFrame:
-    """``saved``, for steps that shuffle much; their shuffle files go at once.
+    """``saved``, for steps that shuffle much; their shuffle files go as soon as the table is written.
 
-    Spark deletes such files only after the driver's JVM has collected the finished plan. A driver with little
-    to do may not get there before the job ends, and the executors' disks would hold every step's files.
+    Spark otherwise keeps them while the driver's JVM holds the finished plan, so the executors' disks would
+    fill with the files of every step.
     """
-    table = saved(df, name)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return table
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return saved(df, name)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
 
 
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
