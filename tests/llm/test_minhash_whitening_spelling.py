@@ -50,6 +50,21 @@ def test_sketch_near_duplicates(spark, size, part, monkeypatch):
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == set(root)
 
 
+def test_near_copies_meet_few_others_and_frequent_words_none(spark):
+    """Made-up texts: 150 that share most of their frequent words, and 150 near copies of one text."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(WORDS[:12], k=60)) for _ in range(150)]
+    copied = rng.choices(WORDS, k=300)
+    texts += [" ".join(w if rng.random() > 0.015 else rng.choice(WORDS) for w in copied) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = minhash_dedup.sketches(minhash_dedup.shingle_hashes(docs, "doc_id", "text", 2), 80)
+    lists = found.select("id", F.explode("bands").alias("value"))
+    shared = lists.join(lists.groupBy("value").count().where("count > 1"), "value").select("id").distinct()
+    assert shared.where("id < 150").count() < 15 and shared.where("id >= 150").count() == 150
+    groups = minhash_dedup.near_duplicate_groups(docs, shingle=2).where("id >= 150")
+    assert groups.select("component_id").distinct().count() == 1
+
+
 def test_sketch_near_duplicates_of_no_documents(spark):
     assert minhash_dedup.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
