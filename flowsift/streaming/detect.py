@@ -237,7 +237,9 @@ def start_running_counts(
     def write_snapshot(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         per_label = batch.select(F.col(PREDICTION).alias("label"), F.col("count").alias("_n"))
-        snapshot = display_label_table(spark, label_list).join(per_label, "label", "left").select(
+        # A broadcast reads every part of the state; another join skips parts without a listed label, and
+        # the batch fails because their state was never committed.
+        snapshot = display_label_table(spark, label_list).join(F.broadcast(per_label), "label", "left").select(
             "position", "label", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n")
         )
         publish(snapshot.coalesce(1), counts_root, f"epoch={epoch_id:012d}")

@@ -90,6 +90,22 @@ def test_running_counts_survive_restart(spark, tmp_path):
     assert {k: v for k, v in run().items() if v} == {"Bot": 1}
 
 
+def test_running_counts_keep_state_of_every_part(spark, tmp_path):
+    """Detections too many for Spark to broadcast their counts by itself."""
+    spark.createDataFrame([("Bot",), ("BENIGN",), ("not a class",)], "prediction string").write.parquet(f"{tmp_path}/in/a")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "30"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        stream = spark.readStream.schema("prediction string").parquet(f"{tmp_path}/in/*")
+        detect.start_running_counts([stream], f"{tmp_path}/counts", f"{tmp_path}/checkpoint").awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["n"] for r in detect.latest_counts(spark, f"{tmp_path}/counts").collect()) == 2
+
+
 def test_running_counts_recover_from_a_crash_after_the_snapshot(spark, tmp_path):
     """The snapshot of the last batch is there but its commit is not, as after a crash in between."""
     landing, counts_root, ckpt = (str(tmp_path / n) for n in ("detections", "counts", "counts_ckpt"))
