@@ -12,6 +12,7 @@ version folder, the newest complete one being current.
 from __future__ import annotations
 
 import csv
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from flowsift.operators.clean import normalize_headers, strip_labels
 from flowsift.schema import FEATURES, LABEL, PREDICTION, RAW_FLOW_SCHEMA
-from flowsift.sources.fs import hadoop_path, publish
+from flowsift.sources.fs import hadoop_path, publish, written_by
 
 CSV_ENCODING = "ISO-8859-1"
 
@@ -253,6 +254,26 @@ def append_to_inbox(
     return True
 
 
+def append_backlog(df: DataFrame, inbox: str, batch: str, features: Sequence[str] = FEATURES) -> int:
+    """Append many batches, numbered in the column ``batch``, to a Parquet inbox one after the other.
+
+    The same as ``append_to_inbox`` for each batch in rising order, but all rows are prepared in one job, so
+    thousands of small batches take no job each. Returns the number of batches appended.
+    """
+    rows = strip_labels(df).where(F.col(batch).isNotNull())
+    rows = rows.select(F.col(batch).alias("batch"), *[F.col(f).cast("double").alias(f) for f in features])
+    run = uuid.uuid4().hex
+    batches = written_by(rows, "batch", f"{inbox.rstrip('/')}-{run}")
+    fs, target = hadoop_path(df.sparkSession, inbox)
+    if batches:
+        fs.mkdirs(target)
+    for number, files in batches:
+        for i, file in enumerate(files):
+            if not fs.rename(file, target.suffix(f"/part-{number:09d}-{i:05d}-{run}.parquet")):
+                raise OSError(f"could not append {file} to {inbox}")
+    return len(batches)
+
+
 def write_detections(
     scored: DataFrame, path: str, batch_id: int, keys: Sequence[str] = (), features: Sequence[str] = FEATURES
 ) -> bool:
@@ -264,6 +285,23 @@ def write_detections(
     return publish(scored.select(*keys, PREDICTION, *features), path, f"batch={batch_id}")
 
 
+def write_detection_backlog(
+    scored: DataFrame, path: str, batch: str, keys: Sequence[str] = (), features: Sequence[str] = FEATURES
+) -> int:
+    """Append the detections of many micro-batches, numbered in the column ``batch``, one after the other.
+
+    The same as ``write_detections`` for each batch in rising order, but all are computed in one job. Every
+    batch appears in one step, and one that is written already is left as it is. Returns the number added.
+    """
+    rows = scored.where(F.col(batch).isNotNull()).select(F.col(batch).alias("batch"), *keys, PREDICTION, *features)
+    fs, target = hadoop_path(scored.sparkSession, path)
+    added = 0
+    for number, files in written_by(rows, "batch", f"{path.rstrip('/')}/_attempts/{uuid.uuid4().hex}"):
+        final = target.suffix(f"/batch={number}")
+        added += not fs.exists(final) and bool(fs.rename(files[0].getParent(), final))
+    return added
+
+
 def write_residual_corpus(residual: DataFrame, folder: str) -> None:
     """Write the exports minus holdout rows into a new folder, one output per source file.
 

@@ -110,6 +110,23 @@ def test_append_to_inbox(spark, tmp_path):
     assert back.count() == 2 and back.columns == list(FEATURES)
 
 
+def test_backlogs_take_no_job_per_batch(spark, tmp_path):
+    """Made-up batches: all are appended, in order and once, in a few jobs."""
+    columns = ", ".join(f"{f} double" for f in FEATURES) + ", label string, prediction string, nr int"
+    df = spark.createDataFrame([tuple([float(i)] * 19) + ("BENIGN", "Bot", i % 40) for i in range(120)], columns)
+    inbox, log = str(tmp_path / "inbox"), str(tmp_path / "log")
+    assert flowfiles.append_backlog(df.limit(0), inbox, "nr") == 0 and not os.path.exists(inbox)
+    spark.sparkContext.setJobGroup("backlog", "appends")
+    assert flowfiles.append_backlog(df, inbox, "nr") == 40 and flowfiles.append_backlog(df, inbox, "nr") == 40
+    assert flowfiles.write_detections(df.where("nr = 3"), log, 3)
+    assert flowfiles.write_detection_backlog(df, log, "nr") == 39 and flowfiles.write_detection_backlog(df, log, "nr") == 0
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("backlog")) < 20
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    back, logged = spark.read.parquet(inbox), spark.read.parquet(log)
+    assert back.columns == list(FEATURES) and sorted(r[0] for r in back.collect()) == [i // 2 for i in range(240)]
+    assert logged.columns == ["prediction", *FEATURES, "batch"] and logged.where("protocol % 40 = batch").count() == 120
+
+
 def test_rename_features(spark):
     df = spark.createDataFrame([(1.0, 2.0, "BENIGN")], "protocol double, bwd_packets double, label string")
     shown = clean.rename_features(df, "display", as_strings=True)
