@@ -102,3 +102,18 @@ def test_feature_bin_cuts_on_flows(spark):
         upto = np.searchsorted(col, cs, side="right") / col.size
         ok = (below[None, :] <= qs[:, None] + 0.01) & (upto[None, :] >= qs[:, None] - 0.01)
         assert ok.any(axis=1).all() and ok.any(axis=0).all()
+
+
+def test_rows_spread_over_free_cores(spark, monkeypatch):
+    """Made-up rows that fit one task are dealt to several while cores are free, and give the same trees."""
+    rng = np.random.default_rng(8)
+    data = [(i, int(i % 3), float(rng.normal() + i % 3), float(rng.normal())) for i in range(400)]
+    rows = spark.createDataFrame(data, "record_id long, label_id int, x double, y double")
+    params = boosting.BoostParams(rounds=2, max_depth=3)
+    alone = boosting.train(rows, ["x", "y"], 3, params)
+    levels, best = [], boosting._best_splits
+    monkeypatch.setattr(boosting, "_best_splits", lambda *a: levels.append(a[0].rdd.getNumPartitions()) or best(*a))
+    monkeypatch.setattr(boosting, "SPREAD_ROWS", 100)
+    spread = boosting.train(rows, ["x", "y"], 3, params)
+    assert spread.trees == alone.trees and spread.losses == alone.losses
+    assert levels and set(levels) == {min(4, spark.sparkContext.defaultParallelism)}
