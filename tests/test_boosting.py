@@ -117,3 +117,16 @@ def test_rows_spread_over_free_cores(spark, monkeypatch):
     spread = boosting.train(rows, ["x", "y"], 3, params)
     assert spread.trees == alone.trees and spread.losses == alone.losses
     assert levels and set(levels) == {min(4, spark.sparkContext.defaultParallelism)}
+
+
+def test_levels_read_blocks_and_shuffle_one_histogram_per_class(spark, monkeypatch):
+    """Rows reach a level's tasks packed into blocks, and each task sends at most one row per class, however many nodes are open."""
+    df, _, _ = make_rows(spark, 900)
+    passes, best = [], boosting._best_splits
+    read, hist_pass = [], boosting._hist_pass
+    monkeypatch.setattr(boosting, "_hist_pass", lambda state, *a, **k: read.append(state.df.count()) or hist_pass(state, *a, **k))
+    monkeypatch.setattr(boosting, "_best_splits", lambda hist, *a: passes.append((hist.count(), hist.rdd.getNumPartitions())) or best(hist, *a))
+    monkeypatch.setattr(boosting, "SPREAD_ROWS", 300)
+    boosting.train(df, ["a", "b", "c", "d"], 3, boosting.BoostParams(rounds=1, max_depth=4, max_bins=64))
+    assert len(passes) == 4 and all(sent <= 3 * tasks for sent, tasks in passes)
+    assert max(read) < 90
