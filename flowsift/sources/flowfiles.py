@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from flowsift.operators.clean import normalize_headers, strip_labels
 from flowsift.schema import FEATURES, LABEL, PREDICTION, RAW_FLOW_SCHEMA
-from flowsift.sources.fs import hadoop_path, publish, written_by
+from flowsift.sources.fs import grouped_listing, hadoop_path, publish, written_by
 
 CSV_ENCODING = "ISO-8859-1"
 
@@ -302,6 +302,12 @@ def write_detection_backlog(
     return added
 
 
+def read_detections(spark: SparkSession, path: str) -> DataFrame:
+    """All detections that ``write_detections`` and ``write_detection_backlog`` appended."""
+    with grouped_listing(spark):
+        return spark.read.parquet(path).drop("batch")
+
+
 def write_residual_corpus(residual: DataFrame, folder: str) -> None:
     """Write the exports minus holdout rows into a new folder, one output per source file.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from flowsift.operators import clean
@@ -199,3 +200,18 @@ def test_rejected_packets_can_be_read(spark):
     total = packets.decode_failure_report(spark, data_dir("sf0.001")).agg({"n_packets": "sum", "n_failed": "sum"}).first()
     assert seen.get["rejected"] == total["sum(n_failed)"] > 0
     assert len(kept) == total["sum(n_packets)"] - total["sum(n_failed)"]
+
+
+def test_many_detection_batches_are_listed_by_few_tasks(spark, tmp_path):
+    """Made-up detections in 60 batches: Spark lists the log with a bounded number of tasks, not one per batch."""
+    columns = [F.col("id").cast("double").alias(f) for f in FEATURES]
+    scored = spark.range(120).select((F.col("id") % 60).cast("int").alias("batch"), F.lit("BENIGN").alias("prediction"), *columns)
+    log = str(tmp_path / "log")
+    assert flowfiles.write_detection_backlog(scored, log, "batch") == 60
+    spark.sparkContext.setJobGroup("listing", "listing")
+    found = flowfiles.read_detections(spark, log)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= 2 * spark.sparkContext.defaultParallelism
+    assert found.columns == ["prediction", *FEATURES] and found.count() == 120
