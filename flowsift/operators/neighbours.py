@@ -2,8 +2,9 @@
 
 Known points are dealt to cells by a tree of median cuts, whose shape comes from a bounded sample; each
 cell's bounding box then covers all of its points. An asked point is first compared with the cell whose
-box is nearest. After that it visits only cells whose box could hold a point that is clearly nearer. Cells
-with many points, or many askers, are searched in parts, so every task's share stays bounded.
+box is nearest. After that it visits only cells whose box could hold a point that is clearly nearer. Boxes
+are looked up in two steps, groups of cells first, so a point isn't held against every cell. Cells with many
+points, or many askers, are searched in parts, so every task's share stays bounded.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from flowsift.session import saved
 
-SAMPLE = 1 << 16  # known points that shape the tree
-MAX_DEPTH = 12  # at most 4,096 cells, whose boxes every task holds
+SAMPLE = 1 << 17  # known points that shape the tree
+MAX_DEPTH = 14  # at most 16,384 cells, whose boxes every task holds
 CELL = 512  # known points per cell that the tree aims at
 PART = 8192  # points of one cell, and askers, that are compared at once
 SLACK = 1.09  # a cell is passed over if it can't improve the distance by more than this factor
@@ -67,24 +68,76 @@ def _box_distances(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarr
     return np.sqrt(total)
 
 
-def _visits(asked: DataFrame, cells: np.ndarray, low: np.ndarray, high: np.ndarray) -> DataFrame:
+class _Boxes:
+    """Bounding boxes of the cells, in groups that share a node half-way up the tree."""
+
+    def __init__(self, cells: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int):
+        self.cells, self.low, self.high = cells, low, high
+        self.first = np.unique(cells + 1 >> depth // 2, return_index=True)[1]
+        self.size = np.diff(self.first, append=len(cells))
+        self.around = np.minimum.reduceat(low, self.first, axis=1), np.maximum.reduceat(high, self.first, axis=1)
+
+    def members(self, x: np.ndarray, row: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(point, box, distance) for every box of the paired points and groups."""
+        size = self.size[group]
+        box = np.arange(size.sum()) + np.repeat(self.first[group] - np.cumsum(size) + size, size)
+        row, total = np.repeat(row, size), np.zeros(len(box))
+        for own, least, most in zip(x, self.low, self.high, strict=True):
+            own = own[row]
+            total += np.maximum(np.maximum(least[box] - own, own - most[box]), 0) ** 2
+        return row, box, np.sqrt(total)
+
+    def nearest(self, x: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """The nearest box of every point, given its distances to the groups."""
+        near = groups.argmin(axis=1)
+        size = self.size[near]
+        within = np.minimum.reduceat(self.members(x, np.arange(len(near)), near)[2], np.cumsum(size) - size)
+        row, box, apart = self.members(x, *np.nonzero(groups <= within[:, None]))
+        order = np.lexsort((box, apart, row))
+        return box[order][np.unique(row[order], return_index=True)[1]]
+
+
+def _visits(asked: DataFrame, boxes: _Boxes) -> DataFrame:
     """(id, x, cell): the nearest cell of every point without a distance yet, else all others that may improve it."""
-    dims = len(low)
+    dims = len(boxes.low)
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                apart = _box_distances(_matrix(part.column("x"), dims), low, high)
-                home = np.arange(apart.shape[1]) == apart.argmin(axis=1)[:, None]
-                reached = part.column("distance").to_numpy(zero_copy_only=False)[:, None]
-                row, cell = np.nonzero(np.where(np.isnan(reached), home, ~home & (apart * SLACK < reached)))
+            for at in range(0, batch.num_rows, 128):
+                part = batch.slice(at, 128)
+                x = _matrix(part.column("x"), dims)
+                groups = _box_distances(x, *boxes.around)
+                home = boxes.nearest(x, groups)
+                reached = part.column("distance").to_numpy(zero_copy_only=False)
+                row, box, apart = boxes.members(x, *np.nonzero(groups * SLACK < reached[:, None]))
+                more = (apart * SLACK < reached[row]) & (box != home[row])
+                new = np.flatnonzero(np.isnan(reached))
+                row, box = np.concatenate([new, row[more]]), np.concatenate([home[new], box[more]])
                 taken = part.select(["id", "x"]).take(pa.array(row))
-                yield taken.append_column("cell", pa.array(cells[cell]))
+                yield taken.append_column("cell", pa.array(boxes.cells[box]))
 
     return asked.select("id", "x", "distance").mapInArrow(visit, "id bigint, x array<double>, cell bigint")
 
 
+def _nearest_of(mine: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index and distance of the nearest of ``theirs`` for each of ``mine``.
+
+    A matrix product finds those that rounding could make the nearest; only these are compared exactly.
+    """
+    centre = theirs.mean(axis=1, keepdims=True)
+    a, b = mine - centre, theirs - centre
+    long, lengths = (a * a).sum(axis=0), (b * b).sum(axis=0)
+    total = lengths - 2 * (a.T @ b)
+    close = total.min(axis=1) + 1e-12 * (long + lengths.max())
+    row, other = np.nonzero(total <= close[:, None])
+    exact = np.zeros(len(row))
+    for own, known in zip(mine, theirs, strict=True):
+        exact += (own[row] - known[other]) ** 2
+    order = np.lexsort((other, exact, row))
+    first = order[np.unique(row[order], return_index=True)[1]]
+    return other[first], np.sqrt(exact[first])
+
+
 def _compare(dims: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def compare(asked: pa.Table, known: pa.Table) -> pa.Table:
         best, distance = np.zeros(asked.num_rows, np.int64), np.zeros(asked.num_rows)
@@ -93,15 +146,9 @@ def _compare(dims: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             best, distance = best[:0], distance[:0]
         else:
             mine, theirs = _matrix(asked["x"], dims), _matrix(known["x"], dims)
-            for at in range(0, asked.num_rows, 64):
-                block = slice(at, at + 64)
-                total = np.zeros((mine[:, block].shape[1], known.num_rows))
-                for own, other in zip(mine[:, block], theirs, strict=True):
-                    apart = own[:, None] - other
-                    apart *= apart
-                    total += apart
-                best[block] = total.argmin(axis=1)
-                distance[block] = np.sqrt(total.min(axis=1))
+            for at in range(0, asked.num_rows, 256):
+                block = slice(at, at + 256)
+                best[block], distance[block] = _nearest_of(mine[:, block], theirs)
         nearest = known["id"].take(pa.array(best))
         return pa.table({"id": asked["id"], "distance": pa.array(distance), "nearest": nearest})
 
@@ -148,11 +195,12 @@ def nearest_points(asked: DataFrame, known: DataFrame, cell: int = CELL, part: i
     ends = [f(F.col("x")[d]).alias(f"{name}{d}") for name, f in (("low", F.min), ("high", F.max)) for d in range(dims)]
     boxes = known.groupBy("cell").agg(*ends).orderBy("cell").collect()  # at most 2 ** MAX_DEPTH rows
     cells, ends = np.array([b["cell"] for b in boxes]), np.array([b[1:] for b in boxes], float).T
+    boxes = _Boxes(cells, ends[:dims], ends[dims:], depth)
 
     new = points.where("nearest is null").select("id", "x")
-    first = saved(_visits(new.withColumn("distance", F.lit(None).cast("double")), cells, ends[:dims], ends[dims:]), "first-visits")
+    first = saved(_visits(new.withColumn("distance", F.lit(None).cast("double")), boxes), "first-visits")
     reached = saved(_searched(first, known, dims, part), "first-distances")
-    more = saved(_visits(new.join(reached, "id"), cells, ends[:dims], ends[dims:]), "more-visits")
+    more = saved(_visits(new.join(reached, "id"), boxes), "more-visits")
     found = reached.union(_searched(more, known, dims, part)).groupBy("id").agg(F.min(F.struct("distance", "nearest")).alias("least"))
     answers = points.join(found, "id", "left").select(
         "x", F.coalesce("least.distance", F.lit(0.0)).alias("distance"), F.coalesce("nearest", "least.nearest").alias("nearest")

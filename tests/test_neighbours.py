@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from flowsift.operators import neighbours
 from flowsift.operators.neighbours import nearest_points
 from flowsift.plans import evaluation
 
@@ -39,6 +40,24 @@ def test_nearest_points(spark, cell, part):
         assert nearest_points(tables[0].limit(0), tables[1]).count() == 0
 
 
+def test_points_are_held_against_few_boxes(monkeypatch):
+    """Made-up points in 4,096 small cells: the nearest box is found among a small share of all boxes."""
+    rng = np.random.default_rng(2)
+    known = rng.random((3, 1 << 16))
+    axes, values = neighbours.median_cuts(known, 12)
+    node, rows = np.zeros(known.shape[1], np.int64), np.arange(known.shape[1])
+    for _ in range(12):
+        node = 2 * node + 1 + (known[axes[node], rows] >= values[node])
+    cells = np.unique(node)
+    low, high = (np.stack([f(known[:, node == c], axis=1) for c in cells], axis=1) for f in (np.min, np.max))
+    boxes, asked, seen = neighbours._Boxes(cells, low, high, 12), rng.random((3, 100)), []
+    members = boxes.members
+    monkeypatch.setattr(boxes, "members", lambda *a: seen.append(members(*a)) or seen[-1])
+    found = boxes.nearest(asked, neighbours._box_distances(asked, *boxes.around))
+    assert (found == neighbours._box_distances(asked, low, high).argmin(axis=1)).all()
+    assert sum(len(row) for row, _, _ in seen) < 100 * len(cells) / 8
+
+
 def test_unfamiliar_flows(spark):
     folder = data_dir("sf0.001")
     lines, flows = (t.toPandas() for t in evaluation.flow_points(spark, folder))
