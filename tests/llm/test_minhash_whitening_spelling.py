@@ -65,6 +65,34 @@ def test_near_copies_meet_few_others_and_frequent_words_none(spark):
     assert groups.select("component_id").distinct().count() == 1
 
 
+def test_loose_copies_of_one_text_are_linked_without_all_their_pairs(spark, monkeypatch):
+    """Made-up copies of one text: some are close to it, others changed so much that they are similar to few or none."""
+    rng = random.Random(9)
+    vocabulary = [a + b for a in WORDS for b in WORDS[:20]]
+    copied = rng.choices(vocabulary, k=150)
+    rates = [0.18 * i / 300 for i in range(300)]
+    texts = [" ".join(w if rng.random() > rate else rng.choice(vocabulary) for w in copied) for rate in rates]
+    sets = [shingles(t, 2) for t in texts]
+    root = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    compared, save = [], minhash_dedup.saved_and_freed
+
+    def saving(df, name):
+        table = save(df, name)
+        if name == "minhash-pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(minhash_dedup, "saved_and_freed", saving)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["id"]: r["component_id"] for r in minhash_dedup.near_duplicate_groups(docs, shingle=2).collect()}
+    assert got == dict(enumerate(root)) and 50 < len(set(root)) < 250
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_sketch_near_duplicates_of_no_documents(spark):
     assert minhash_dedup.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
